@@ -30,3 +30,10 @@ def latest_gauges(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latency_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mo.latency_summary(read_table(spark, sf_dir, "scoring_requests"))
+
+
+def sustained_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    from playerlytics.operators import alerts
+
+    conds = alerts.conditions(read_table(spark, sf_dir, "scoring_requests"), read_table(spark, sf_dir, "gauge_samples"))
+    return alerts.episodes(conds)
