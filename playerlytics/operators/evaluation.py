@@ -143,3 +143,42 @@ def quality_gate(scored: DataFrame, label: str = "is_churned", score: str = "chu
         f"stack(4, 'auc', auc, coalesce(auc >= {min_auc}, false), 'accuracy', accuracy, accuracy >= {min_accuracy}, "
         "'score_range', outside, outside = 0, 'both_classes', classes, classes = 2) AS (check, value, passed)"
     )
+
+
+# Reference SQL (DuckDB) over the raw tables, for the latest stored score of each current player.
+def _latest_scores_with():
+    from playerlytics.operators.players import CURRENT_PLAYERS_CTE
+    from playerlytics.plans.inputs import LATEST_SCORES_CTE
+
+    return "WITH " + CURRENT_PLAYERS_CTE + ", " + LATEST_SCORES_CTE
+
+
+CLASSIFICATION_METRICS_SQL = _latest_scores_with() + """
+, c AS (SELECT count(*) AS n,
+    count(*) FILTER (WHERE is_churned = 1 AND churn_probability >= 0.5) AS tp,
+    count(*) FILTER (WHERE is_churned <> 1 AND churn_probability >= 0.5) AS fp,
+    count(*) FILTER (WHERE is_churned = 1 AND churn_probability < 0.5) AS fn,
+    count(*) FILTER (WHERE is_churned <> 1 AND churn_probability < 0.5) AS tn FROM latest_scores)
+SELECT n, CASE WHEN n > 0 THEN (tp + tn) / n::DOUBLE ELSE 0 END AS accuracy,
+  CASE WHEN tp + fp > 0 THEN tp / (tp + fp)::DOUBLE ELSE 0 END AS precision,
+  CASE WHEN tp + fn > 0 THEN tp / (tp + fn)::DOUBLE ELSE 0 END AS recall,
+  CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn)::DOUBLE ELSE 0 END AS f1
+FROM c
+"""
+
+CONFUSION_MATRIX_SQL = _latest_scores_with() + """
+, grid AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) g(actual, predicted))
+SELECT g.actual, g.predicted, count(s.player_id) AS count
+FROM grid g LEFT JOIN latest_scores s
+  ON s.is_churned = g.actual AND CAST(s.churn_probability >= 0.5 AS INTEGER) = g.predicted
+GROUP BY g.actual, g.predicted ORDER BY g.actual, g.predicted
+"""
+
+ROC_AUC_SQL = _latest_scores_with() + """
+, per AS (SELECT churn_probability AS s, count(*) FILTER (WHERE is_churned = 1) AS pos,
+                 count(*) FILTER (WHERE is_churned <> 1) AS neg FROM latest_scores GROUP BY 1),
+cum AS (SELECT *, sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - neg AS below FROM per)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * below + 0.5 * pos * neg) / (sum(pos) * sum(neg)) END AS auc,
+       CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg
+FROM cum
+"""

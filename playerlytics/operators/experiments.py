@@ -218,3 +218,42 @@ def ab_gap_by_rounds(clean: DataFrame, control: str = "gate_30", treatment: str
 def quantile_trim(clean: DataFrame, col: str = "sum_gamerounds", q: float = 0.99) -> DataFrame:
     cut = exact_quantiles(clean, [col], [q], names=["_cut"]).select("_cut")
     return clean.crossJoin(F.broadcast(cut)).filter(F.col(col) <= F.col("_cut")).drop("_cut")
+
+
+# Reference SQL (DuckDB) over the raw experiment table.
+CLEAN_EXPERIMENT_CTE = """
+clean_experiment AS (
+  SELECT userid, any_value(version) AS version, any_value(sum_gamerounds) AS sum_gamerounds,
+         any_value(retention_1) AS retention_1, any_value(retention_7) AS retention_7
+  FROM (SELECT DISTINCT * FROM gate_experiment
+        WHERE version IN ('gate_30', 'gate_40') AND sum_gamerounds IS NOT NULL AND sum_gamerounds >= 0
+          AND retention_1 IS NOT NULL AND retention_7 IS NOT NULL)
+  GROUP BY userid HAVING count(*) = 1
+)
+"""
+
+_BAND_SQL = """CASE WHEN sum_gamerounds > 0 AND sum_gamerounds <= 1 THEN '(0,1]'
+  WHEN sum_gamerounds > 1 AND sum_gamerounds <= 10 THEN '(1,10]'
+  WHEN sum_gamerounds > 10 AND sum_gamerounds <= 50 THEN '(10,50]'
+  WHEN sum_gamerounds > 50 AND sum_gamerounds <= 100 THEN '(50,100]'
+  WHEN sum_gamerounds > 100 AND sum_gamerounds <= 500 THEN '(100,500]'
+  WHEN sum_gamerounds > 500 THEN '(500,inf)' END"""
+
+RETENTION_BY_ROUNDS_SQL = "WITH " + CLEAN_EXPERIMENT_CTE + f"""
+SELECT band, count(*) AS users, avg(CAST(retention_1 AS DOUBLE)) AS retention_1_rate,
+       avg(CAST(retention_7 AS DOUBLE)) AS retention_7_rate
+FROM (SELECT *, {_BAND_SQL} AS band FROM clean_experiment) WHERE band IS NOT NULL GROUP BY band
+"""
+
+AB_GAP_BY_ROUNDS_SQL = "WITH " + CLEAN_EXPERIMENT_CTE + f"""
+SELECT band, avg(CASE WHEN version = 'gate_30' THEN CAST(retention_7 AS DOUBLE) END) AS gate_30_rate,
+       avg(CASE WHEN version = 'gate_40' THEN CAST(retention_7 AS DOUBLE) END) AS gate_40_rate,
+       avg(CASE WHEN version = 'gate_30' THEN CAST(retention_7 AS DOUBLE) END)
+         - avg(CASE WHEN version = 'gate_40' THEN CAST(retention_7 AS DOUBLE) END) AS gap
+FROM (SELECT *, {_BAND_SQL} AS band FROM clean_experiment) WHERE band IS NOT NULL GROUP BY band
+"""
+
+QUANTILE_TRIM_SQL = "WITH " + CLEAN_EXPERIMENT_CTE + """
+SELECT * FROM clean_experiment
+WHERE sum_gamerounds <= (SELECT quantile_cont(sum_gamerounds, 0.99) FROM clean_experiment)
+"""

@@ -170,3 +170,22 @@ def annual_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def roi_sensitivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ec.roi_sensitivity(retention_roi_report(spark, sf_dir))
+
+
+# Reference SQL (DuckDB) over the raw predictions table.
+RISK_LEVEL_SQL = """
+SELECT prediction_id, churn_probability,
+  CASE WHEN churn_probability < 0.3 THEN 'low' WHEN churn_probability < 0.5 THEN 'medium'
+       WHEN churn_probability < 0.7 THEN 'high' ELSE 'critical' END AS derived,
+  risk_level AS stored,
+  coalesce(risk_level = CASE WHEN churn_probability < 0.3 THEN 'low' WHEN churn_probability < 0.5 THEN 'medium'
+       WHEN churn_probability < 0.7 THEN 'high' ELSE 'critical' END, false) AS matches
+FROM predictions
+"""
+
+SCORING_SUMMARY_SQL = """
+SELECT predicted_at, count(*) AS rows, count(*) FILTER (WHERE risk_level IN ('high', 'critical')) AS high_or_critical,
+  count(DISTINCT player_id) AS distinct_players,
+  coalesce(list_sort(list(DISTINCT model_version) FILTER (WHERE model_version IS NOT NULL)), []) AS model_versions
+FROM predictions GROUP BY predicted_at ORDER BY predicted_at
+"""
