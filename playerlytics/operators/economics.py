@@ -87,7 +87,7 @@ def best_threshold(sweep: DataFrame, default: float = 0.5) -> DataFrame:
 
 
 def roi_projection(best: DataFrame, churn_rate: DataFrame, c: Campaign = Campaign()) -> DataFrame:
-    """Projected campaign at the chosen threshold with the reference floors; precision and recall
+    """Projected campaign at the chosen threshold with the projection floors; precision and recall
     are rounded to 4 places first. ``churn_rate`` is a one-row table with column churn_rate."""
     b = best.select("threshold", F.round("precision", 4).alias("precision"), F.round("recall", 4).alias("recall")).crossJoin(churn_rate)
     b = b.withColumn("churners", F.floor(F.lit(c.mau) * F.col("churn_rate")).cast("long"))

@@ -57,7 +57,9 @@ def class_report(scored: DataFrame, label: str = "is_churned", score: str = "chu
         p0.alias("p0"), r0.alias("r0"), f1(p0, r0).alias("f0"), s0.alias("s0"),
         p1.alias("p1"), r1.alias("r1"), f1(p1, r1).alias("f1"), s1.alias("s1"), F.col("n"),
     )
-    wm = lambda a, b: F.when(F.col("n") > 0, (F.col(a) * F.col("s0") + F.col(b) * F.col("s1")) / F.col("n")).otherwise(0.0)
+    def wm(a, b):
+        return F.when(F.col("n") > 0, (F.col(a) * F.col("s0") + F.col(b) * F.col("s1")) / F.col("n")).otherwise(0.0)
+
     def entry(name, p, r, f, n):
         return F.struct(F.lit(name).alias("label"), p.alias("precision"), r.alias("recall"), f.alias("f1"), n.alias("support"))
 
