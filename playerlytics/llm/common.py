@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from playerlytics.session import checkpoint_root
@@ -25,3 +28,35 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in frames of at most ``rows``, so that little is held at once."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.iloc[low : low + rows]
+
+
+def add_arrays(rows: DataFrame, parts: int, kind: str) -> np.ndarray:
+    """Adds up arrays that many tasks have made, in ``parts`` pieces of equal length.
+
+    ``rows`` has ``part`` (its number) and ``numbers``, the piece as bytes of NumPy type ``kind``.
+    Every task adds rows as they come, so memory and what the driver gets depend on the
+    length of the array alone.
+    """
+    wide = "<f8" if "f" in kind else "<i8"
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, raw in batch.itertuples(index=False):
+                sums[part] = sums.get(part, 0) + np.frombuffer(raw, kind).astype(wide)
+        yield pd.DataFrame([(k, x.tobytes()) for k, x in sums.items()], columns=["part", "numbers"])
+
+    found = dict(rows.repartition(parts, "part").mapInPandas(add, "part int, numbers binary").collect())
+    return np.concatenate([np.frombuffer(found[k], wide) for k in range(parts)]) if found else np.zeros(0, wide)
+
+
+def in_parts(numbers: np.ndarray, parts: int) -> pd.DataFrame:
+    """An array as rows for ``add_arrays``; ``parts`` must divide its length."""
+    return pd.DataFrame({"part": range(parts), "numbers": [x.tobytes() for x in np.split(numbers, parts)]})

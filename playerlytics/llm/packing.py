@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,42 +19,25 @@ CAPACITY = 1024
 #: The id that ends every document.
 END = 2
 
-#: White space and the text up to the next one. Byte-level tokenizers never join text across
-#: the start of white space, so each such part has the same ids wherever it stands.
-_SPACE = "".join(map(chr, [*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]))
-PART = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class PartIds(dict):
-    """The ids of text parts as little-endian 32-bit integers, each computed once."""
+def fast_encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """A faster encoder with the ids of a byte-level tokenizer whose ids follow its order of merges."""
+    model = json.loads(tokenizer_json)
+    special = {x["content"]: x["id"] for x in model["added_tokens"]}
+    # In such files, bytes that can't be printed stand as characters from number 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    ranks = {bytes(byte[c] for c in token): k for token, k in model["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-    LIMIT = 500_000
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) < self.LIMIT:
-            self[part] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, PART.findall(text)))
-
-
-_known: dict[int, PartIds] = {}
-
-
-def part_ids(tokenizer_json: str) -> PartIds:
-    """The ids that this process has computed with the tokenizer so far."""
-    key = hash(tokenizer_json)
-    if key not in _known:
-        _known[key] = PartIds(tokenizer_json)
-    return _known[key]
+def encode(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+    """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+    return np.array(encoding.encode(text or "", allowed_special="all"), "<u4").tobytes()
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
@@ -62,19 +46,19 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end
     A document is the ids of its text and then ``end``; a missing text counts as empty. Only
     documents over ``capacity`` ids are cut, into full pieces after a first one with the rest.
     ``ids`` holds the piece's ids as little-endian unsigned 32-bit integers. ``tokenizer`` is
-    the path of a tokenizer file, read on the driver.
+    the path of a byte-level tokenizer's JSON file, read on the driver.
     """
     with open(tokenizer, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = part_ids(shared.value)
+        encoding = fast_encoding(shared.value)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 rows = []
                 for doc_id, text in batch.iloc[low : low + 500].itertuples(index=False):
-                    ids = known.encode(text or "") + last
+                    ids = encode(encoding, text) + last
                     n = len(ids) // 4
                     starts = [0, *range(n % capacity or capacity, n, capacity), n]
                     rows += [(doc_id, k, a, b - a, ids[4 * a : 4 * b]) for k, (a, b) in enumerate(zip(starts, starts[1:]))]

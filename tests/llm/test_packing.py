@@ -16,14 +16,20 @@ from tests.llm.rows import ODD_TEXTS, frame, rng, sentences
 @pytest.fixture(scope="module")
 def tokenizer():
     path = packing.default_tokenizer()
-    return Tokenizer.from_file(path), packing.PartIds(open(path, encoding="utf-8").read())
+    return Tokenizer.from_file(path), packing.fast_encoding(open(path, encoding="utf-8").read())
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(["a", "b", "'s", "é", "1", ".", "!", " ", "  ", "\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\xa0", chr(0x3000), chr(0x2028), chr(0x1F600), "<|endoftext|>", "don't"])).map("".join))
-def test_parts_have_the_ids_of_the_whole_text(tokenizer, text):
-    plain, parts = tokenizer
-    assert np.frombuffer(parts.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+def test_fast_encoding_has_the_ids_of_the_tokenizer(tokenizer, text):
+    plain, fast = tokenizer
+    assert np.frombuffer(packing.encode(fast, text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", ["x" * 300_000, " " * 300_000, "\n" * 99_999 + "a", "#-" * 100_000, "word " * 100_000])
+def test_long_texts_without_breaks(tokenizer, text):
+    plain, fast = tokenizer
+    assert np.frombuffer(packing.encode(fast, text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_best_pattern_is_the_most_valuable():
