@@ -2,11 +2,10 @@
 
 A window with no partition key (or one per class or feature) pushes a whole table
 through one task. Instead, the rows (already reduced to one row per distinct value)
-are range-partitioned on (group, value); each range bucket's totals form a small
-table whose prefix sums give every bucket its starting offset; the running sum
-inside a bucket is then a window over that bucket only. Every step is a shuffle
-with bounded per-task state, so it holds for any table size and any skew in
-the number of rows per value (they were counted first).
+are cut into ranges of the ordering value; each range's totals form a small table whose
+prefix sums give every range its starting offset; the running sum inside a range is then
+a window over that range only. The ends of the ranges are fixed values, so a row is in the
+same range wherever the plan computes it.
 """
 
 from __future__ import annotations
@@ -15,6 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+#: Values looked at for each range when choosing where ranges end.
+SAMPLED_PER_RANGE = 20
+
+
+def range_number(df: DataFrame, order: str, ranges: int) -> Column:
+    """A column that numbers ``ranges`` consecutive, roughly equal ranges of ``order`` from 0.
+
+    The ends are read once from the values with the smallest hashes and become constants.
+    NULL is in range 0. Uneven ends only make ranges uneven, never a running sum wrong.
+    """
+    value = df.select(F.col(order).alias("v")).filter("v is not null")
+    some = value.orderBy(F.xxhash64("v")).limit(SAMPLED_PER_RANGE * ranges).orderBy("v").collect()
+    ends = [F.lit(r["v"]) if not isinstance(r["v"], tuple) else _struct(r["v"]) for r in some[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]]
+    return F.size(F.filter(F.array(*ends), lambda end: end < F.col(order))) if ends else F.lit(0)
+
+
+def _struct(row) -> Column:
+    return F.struct(*[F.lit(v).alias(name) for name, v in row.asDict().items()])
+
 
 def running_totals(
     df: DataFrame,
@@ -26,21 +44,20 @@ def running_totals(
 ) -> DataFrame:
     """Adds ``cum_<c>`` for each column in ``sums``: the sum of ``c`` over rows of the same
     ``by`` group whose ``order`` value is at or before this row's (ties are not expected:
-    pass one row per distinct order value). ``descending`` runs from the largest value."""
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    pass one row per distinct order value). ``descending`` runs from the largest value.
+    ``by`` has few groups (classes, features, models): one row per group and range is broadcast."""
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     okey = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_first()
-    ranged = df.repartitionByRange(n, *[F.col(b) for b in by], okey).withColumn("_bucket", F.spark_partition_id())
+    ranged = df.withColumn("_bucket", range_number(df, order, n))
     totals = ranged.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    before = (Window.partitionBy(*by) if by else Window).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_order = F.desc("_bucket") if descending else F.asc("_bucket")
+    before = (Window.partitionBy(*by) if by else Window).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums]
     )
     inner = Window.partitionBy(*by, "_bucket").orderBy(okey).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = ranged.join(offsets, [*by, "_bucket"]) if by else ranged.join(offsets, "_bucket")
-    return joined.select(
-        *[c for c in ranged.columns if c != "_bucket"],
-        *[(F.col(f"_off_{c}") + F.sum(c).over(inner)).alias(f"cum_{c}") for c in sums],
+    return ranged.join(F.broadcast(offsets), [*by, "_bucket"]).select(
+        *df.columns, *[(F.col(f"_off_{c}") + F.sum(c).over(inner)).alias(f"cum_{c}") for c in sums]
     )
 
 
@@ -87,7 +104,7 @@ def exact_quantiles(
     hit_lo = (F.col("_prev") <= F.col("_lo")) & (F.col("_lo") < F.col("cum_cnt"))
     hit_hi = (F.col("_prev") <= F.col("_hi")) & (F.col("_hi") < F.col("cum_cnt"))
     picked = (
-        cum.join(targets, keys)
+        cum.join(F.broadcast(targets), keys)
         .filter(hit_lo | hit_hi)
         .groupBy(*keys, "n", "pi", "_frac")
         .agg(F.max(F.when(hit_lo, F.col("value"))).alias("_xlo"), F.max(F.when(hit_hi, F.col("value"))).alias("_xhi"))
@@ -99,12 +116,3 @@ def exact_quantiles(
         .agg(F.first("_q"))
         .withColumnsRenamed({str(i): names[i] for i in range(len(probs))})
     )
-
-
-def quantile_columns(df: DataFrame, cols: list[str], probs: list[float], names: list[str], by=None) -> DataFrame:
-    """Alias of ``exact_quantiles`` for readability at call sites."""
-    return exact_quantiles(df, cols, probs, by=by, names=names)
-
-
-def col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
