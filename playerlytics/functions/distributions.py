@@ -133,7 +133,8 @@ def ks_exact_two_sided(n1: int, n2: int, d: float) -> float:
 
     Counts monotone lattice paths from (0, 0) to (n1, n2) that leave the band
     |i/n1 - j/n2| < d (Hodges 1958), walking the anti-diagonals with path
-    probabilities so nothing overflows. O((n1 + n2) * min(n1, n2)) NumPy work.
+    probabilities so nothing overflows, and adding up those of the paths that leave it, so
+    that small results are exact too. O((n1 + n2) * min(n1, n2)) NumPy work.
     """
     if n1 > n2:
         n1, n2 = n2, n1
@@ -147,6 +148,7 @@ def ks_exact_two_sided(n1: int, n2: int, d: float) -> float:
     i = np.arange(n1 + 1, dtype=np.int64)
     prob = np.zeros(n1 + 1)
     prob[0] = 1.0
+    left = 0.0
     for k in range(1, total + 1):
         remaining = float(total - k + 1)
         new = np.zeros(n1 + 1)
@@ -159,7 +161,8 @@ def ks_exact_two_sided(n1: int, n2: int, d: float) -> float:
         j = k - i
         inside = (j >= 0) & (j <= n2) & (np.abs(i * n2 - j * n1) < limit)
         prob = np.where(inside, new, 0.0)
-    return float(min(1.0, max(0.0, 1.0 - prob[n1])))
+        left += float(new[~inside].sum())
+    return min(1.0, left)
 
 
 def ks_two_sided(d: float, n1: int, n2: int, exact_limit: int = 10000) -> tuple[float, str]:

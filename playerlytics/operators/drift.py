@@ -70,8 +70,8 @@ def psi(tagged: DataFrame, bins: int = 10, floor: float = 1e-4) -> DataFrame:
     cells = binned.groupBy("feature", "bin", "n_ref", "n_cur").agg(
         F.count_if(F.col("period") == REF).alias("r"), F.count_if(F.col("period") == CUR).alias("c")
     )
-    r = F.greatest(F.col("r") / F.col("n_ref"), F.lit(floor))
-    c = F.greatest(F.col("c") / F.col("n_cur"), F.lit(floor))
+    r = F.greatest(F.try_divide("r", "n_ref"), F.lit(floor))
+    c = F.greatest(F.try_divide("c", "n_cur"), F.lit(floor))
     per = cells.groupBy("feature").agg(F.sum((c - r) * F.log(c / r)).alias("psi"))
     return rng.join(per, "feature", "left").select(
         "feature", F.when(F.col("_hi") > F.col("_lo"), F.coalesce(F.col("psi"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("psi"), "n_ref", "n_cur"

@@ -100,11 +100,11 @@ def ab_test_report(clean: DataFrame) -> DataFrame:
     p2 = F.try_divide(F.col("x_treatment").cast("double"), F.col("n_treatment").cast("double"))
     out = c.withColumns({"p_control": p1, "p_treatment": p2})
     out = out.withColumn("diff", F.col("p_control") - F.col("p_treatment"))
-    pooled = (F.col("x_control") + F.col("x_treatment")) / (F.col("n_control") + F.col("n_treatment"))
-    se_pooled = F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("n_control") + 1.0 / F.col("n_treatment")))
+    pooled = F.try_divide(F.col("x_control") + F.col("x_treatment"), F.col("n_control") + F.col("n_treatment"))
+    se_pooled = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), "n_control") + F.try_divide(F.lit(1.0), "n_treatment")))
     se = F.sqrt(
-        F.col("p_control") * (1 - F.col("p_control")) / F.col("n_control")
-        + F.col("p_treatment") * (1 - F.col("p_treatment")) / F.col("n_treatment")
+        F.try_divide(F.col("p_control") * (1 - F.col("p_control")), "n_control")
+        + F.try_divide(F.col("p_treatment") * (1 - F.col("p_treatment")), "n_treatment")
     )
     out = out.withColumn("z", F.when(se_pooled > 0, F.col("diff") / se_pooled))
     out = out.withColumn("p_value", normal_two_sided_udf(F.col("z")))

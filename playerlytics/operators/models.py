@@ -9,6 +9,7 @@ The 18 model features are the 14 numeric features followed by the four category
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Model
@@ -36,6 +37,17 @@ BOOSTED = dict(maxIter=200, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featu
 BOOSTED_LIGHT = dict(maxIter=200, maxDepth=4, minInstancesPerNode=20, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42, maxBins=255)
 
 
+#: Settings of each kind of model, as logged with its runs.
+LOGISTIC = dict(maxIter=1000, elasticNetParam=0.0, standardization=False, fitIntercept=True)
+SETTINGS = {
+    "logistic": LOGISTIC,
+    "boosted": BOOSTED,
+    "boosted_light": BOOSTED_LIGHT,
+    "voting": {"members": "logistic, boosted, boosted_light"},
+    "stacking": {"members": "boosted, boosted_light", "folds": 5},
+}
+
+
 def assemble(df: DataFrame, inputs: list[str] = VECTOR_INPUTS, out: str = "features") -> DataFrame:
     filled = df.fillna(0.0, subset=[c for c in inputs if c in df.columns])
     return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(filled)
@@ -53,8 +65,7 @@ def fit_logistic(train: DataFrame, label: str = "is_churned") -> LogisticRegress
     weighted = with_balanced_weights(train, label)
     n = weighted.count()
     lr = LogisticRegression(
-        featuresCol="features", labelCol="label", weightCol="weight", maxIter=1000, regParam=1.0 / max(n, 1),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True,
+        featuresCol="features", labelCol="label", weightCol="weight", regParam=1.0 / max(n, 1), **LOGISTIC
     )
     return lr.fit(weighted.withColumn("label", F.col(label).cast("double")))
 
@@ -146,12 +157,18 @@ def fit_stacking(train: DataFrame, label: str = "is_churned", base: dict | None
     keyed = train.select(key, label, F.struct(_seeded_hash(seed + 1, key).alias("h"), F.col(key).alias("k")).alias("_o"), F.lit(1).alias("_one"))
     ranked = running_totals(keyed, [label], "_o", ["_one"]).select(key, (F.col("cum__one") % folds).alias("fold"))
     with_fold = train.join(ranked, key).cache()
+
+    def fit(k_fit):
+        k, fit_one = k_fit
+        return fit_one(with_fold.filter(F.col("fold") != k), label)
+
+    # The fits don't depend on each other, and each is a long row of short jobs.
+    with ThreadPoolExecutor(max_workers=2 * folds) as pool:
+        fitted = list(pool.map(fit, [(k, f) for k in range(folds) for f in (fit_boosted, fit_boosted_light)]))
     oof = None
     for k in range(folds):
-        fit_rows, held = with_fold.filter(F.col("fold") != k), with_fold.filter(F.col("fold") == k)
-        b = fit_boosted(fit_rows, label)
-        lgt = fit_boosted_light(fit_rows, label)
-        part = probability(lgt, probability(b, held, "p_boosted"), "p_light").select(key, label, "p_boosted", "p_light")
+        held = with_fold.filter(F.col("fold") == k)
+        part = probability(fitted[2 * k + 1], probability(fitted[2 * k], held, "p_boosted"), "p_light").select(key, label, "p_boosted", "p_light")
         oof = part if oof is None else oof.unionByName(part)
     meta_in = VectorAssembler(inputCols=["p_boosted", "p_light"], outputCol="_meta").transform(oof)
     meta = LogisticRegression(featuresCol="_meta", labelCol="label", maxIter=1000, regParam=1.0 / max(meta_in.count(), 1)).fit(

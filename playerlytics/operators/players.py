@@ -109,6 +109,13 @@ def raise_on_violations(report: DataFrame) -> DataFrame:
     return report
 
 
+def require_few_repeats(raw: DataFrame, max_share: float) -> None:
+    """Raises if a player file is empty or more than ``max_share`` of its rows repeat others."""
+    check = validate_duplicates(raw, max_share).first()
+    if check is None or not check["passed"]:
+        raise ValueError(f"player file rejected: rows={check and check['rows']}, repeated share={check and check['repeated_share']}")
+
+
 def validate_duplicates(raw: DataFrame, max_share: float = 0.05) -> DataFrame:
     """Whole-row repeats: rows, distinct rows, repeated rows, their share and a pass flag.
 

@@ -64,11 +64,10 @@ def value_counts(raw: DataFrame, cols: list[str] | None = None) -> DataFrame:
     total = raw.agg(F.count(F.lit(1)).alias("_rows"))
     stacked = raw.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])).alias("kv"))
     counts = stacked.groupBy("kv.column", "kv.value").agg(F.count(F.lit(1)).alias("count"))
-    order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column"))
     return (
         counts.crossJoin(F.broadcast(total))
         .withColumn("share", F.col("count") / F.col("_rows"))
-        .orderBy(order, F.desc("count"), F.asc_nulls_first("value"))
+        .orderBy("column", F.desc("count"), F.asc_nulls_first("value"))
         .select("column", "value", "count", "share")
     )
 

@@ -17,7 +17,7 @@ from playerlytics.plans.inputs import current_players
 
 def _boosted_trees(spark: SparkSession, sf_dir: str):
     pm.trained(spark, sf_dir, "boosted")
-    return xp.tree_tables(spark, f"{pm.models_root(spark, sf_dir)}/boosted/boosted")
+    return xp.tree_tables(spark, f"{pm.input_run(spark, sf_dir)}/boosted/boosted")
 
 
 def shap_values(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def what_if(spark: SparkSession, sf_dir: str, scenarios: DataFrame | None = None
     base = score(players).select("player_id", F.col("churn_probability").alias("base_probability"))
     # the scenario table is small (a handful of rows) and joined to every player
     crossed = players.join(F.broadcast(wide), F.lit(True))
-    overridden = crossed.withColumns({c: F.coalesce(F.col(f"_o_{c}"), F.col(c).cast("double")).cast(players.schema[c].dataType) for c in RAW_INPUTS})
+    overridden = crossed.withColumns({c: F.coalesce(F.col(f"_o_{c}"), F.col(c).cast("double")) for c in RAW_INPUTS})
     new = score(overridden).select("player_id", "scenario", F.col("churn_probability").alias("new_probability"))
     out = new.join(base, "player_id").withColumn("change", F.col("new_probability") - F.col("base_probability"))
     verdict = F.when(F.col("change") < -0.05, "improved").when(F.col("change") > 0.05, "worse").otherwise("negligible")
@@ -129,7 +129,7 @@ def feature_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
         for f, (lo, hi, n) in SWEEP_GRIDS.items() for i in range(n)
     ])
     ex = players.select("*", F.explode(grid).alias("_g")).select("*", "_g.feature", F.col("_g.value").alias("_v")).drop("_g")
-    moved = ex.withColumns({c: F.when(F.col("feature") == c, F.col("_v")).otherwise(F.col(c).cast("double")).cast(players.schema[c].dataType) for c in SWEEP_GRIDS})
+    moved = ex.withColumns({c: F.when(F.col("feature") == c, F.col("_v")).otherwise(F.col(c).cast("double")) for c in SWEEP_GRIDS})
     scored = score(moved)
     return scored.groupBy("feature", F.col("_v").alias("value")).agg(
         F.avg("churn_probability").alias("mean_probability"), F.min("churn_probability").alias("min_probability"), F.max("churn_probability").alias("max_probability")

@@ -49,11 +49,16 @@ latest_scores AS (
 
 
 def first_and_latest_batches(predictions: DataFrame) -> DataFrame:
-    """Rows of the earliest and the latest ``predicted_at``, tagged ``period`` reference / current."""
+    """Rows of the earliest and the latest ``predicted_at``, tagged ``period`` reference / current.
+
+    If there is only one batch, it is both, and each of its rows comes twice.
+    """
     bounds = predictions.agg(F.min("predicted_at").alias("_first"), F.max("predicted_at").alias("_last"))
     return (
         predictions.join(F.broadcast(bounds), (F.col("predicted_at") == F.col("_first")) | (F.col("predicted_at") == F.col("_last")))
-        .withColumn("period", F.when(F.col("predicted_at") == F.col("_first"), "reference").otherwise("current"))
+        .withColumn("period", F.explode(F.array_compact(F.array(
+            F.when(F.col("predicted_at") == F.col("_first"), "reference"), F.when(F.col("predicted_at") == F.col("_last"), "current")
+        ))))
         .drop("_first", "_last")
     )
 

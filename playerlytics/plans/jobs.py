@@ -8,10 +8,11 @@ import json
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlytics.functions import features as feat
+from playerlytics.functions.rules import INFERENCE_INPUTS
 from playerlytics.functions.risk import playbook_actions, risk_band
 from playerlytics.operators import drift as dr
 from playerlytics.operators import evaluation as ev
@@ -33,17 +34,19 @@ def ingest_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
     replaces the players table with the current valid players."""
     root = out_dir or dataset_root(spark, sf_dir)
     raw = raw_players(spark, sf_dir)
-    check = pl.validate_duplicates(raw, max_repeat_share).first()
-    if check is None or not check["passed"]:
-        raise ValueError(f"player file rejected: rows={check and check['rows']}, repeated share={check and check['repeated_share']}")
+    pl.require_few_repeats(raw, max_repeat_share)
     replace_table(pl.rejected_latest(raw), f"{root}/players_quarantine")
     return replace_table(pl.current_players(raw), f"{root}/players")
 
 
+def feature_store_root(spark: SparkSession, sf_dir: str) -> str:
+    return f"{dataset_root(spark, sf_dir)}/feature_store"
+
+
 def build_feature_store(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Registers training statistics and vocabularies, with the feature lists and a 12-hex
     fingerprint of feature names and types, and returns the stored table as loaded back."""
-    root = out_dir or f"{dataset_root(spark, sf_dir)}/feature_store"
+    root = out_dir or feature_store_root(spark, sf_dir)
     featured = pl.player_features(current_players(spark, sf_dir))
     stats = replace_table(pp.store_statistics(featured), f"{root}/statistics")
     meta = {
@@ -76,10 +79,10 @@ def segment_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     return assigned.select("player_id", "segment", "distance")
 
 
-def score_players(spark: SparkSession, sf_dir: str, requests: DataFrame, predicted_at=None) -> tuple[DataFrame, DataFrame]:
+def score_players(spark: SparkSession, sf_dir: str, requests: DataFrame, predicted_at=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Scores scoring requests with the saved model and stored statistics. Returns
     (scored rows, quarantined rows with failed rules). Features never use batch statistics,
-    so one player scores the same alone or in a batch."""
+    so one player scores the same alone or in a batch. ``keep`` names more input columns to return."""
     checked = pl.validate_inference(requests)
     quarantine = checked.filter(~F.col("valid")).drop("valid")
     ok = checked.filter(F.col("valid")).drop("valid", "failed_rules")
@@ -89,6 +92,7 @@ def score_players(spark: SparkSession, sf_dir: str, requests: DataFrame, predict
     p = F.col("churn_probability")
     out = scored.select(
         "player_id",
+        *keep,
         F.round(p, 4).alias("churn_probability"),
         (p >= 0.5).alias("is_churn_predicted"),
         risk_band(p).alias("risk_level"),
@@ -106,7 +110,10 @@ def batch_score_players(spark: SparkSession, sf_dir: str, out_dir: str | None =
     scored, quarantine = score_players(spark, sf_dir, players, predicted_at=now)
     batch = replace_table(scored, f"{root}/scoring_batches/{now.strftime('%Y%m%dT%H%M%S')}")
     append_table(quarantine, f"{root}/scoring_quarantine")
-    start = read_table(spark, sf_dir, "predictions").agg(F.coalesce(F.max("prediction_id"), F.lit(0)).alias("_base"))
+    known = read_table(spark, sf_dir, "predictions").select("prediction_id")
+    if pm._exists(spark, f"{root}/predictions"):
+        known = known.union(spark.read.parquet(f"{root}/predictions").select("prediction_id"))
+    start = known.agg(F.coalesce(F.max("prediction_id"), F.lit(0)).alias("_base"))
     rows = batch.crossJoin(start).withColumn("prediction_id", F.col("_base") + 1 + F.monotonically_increasing_id())
     append_table(
         rows.select("prediction_id", "player_id", "churn_probability", "risk_level", F.lit(None).cast("string").alias("segment"), "model_version", "predicted_at"),
@@ -116,28 +123,38 @@ def batch_score_players(spark: SparkSession, sf_dir: str, out_dir: str | None =
     return batch.select("player_id", "churn_probability", "is_churn_predicted", "risk_level", "actions", "model_version", "predicted_at")
 
 
-def champion_challenger(spark: SparkSession, sf_dir: str, challenger_seed: int = 7, margin: float = 0.01) -> DataFrame:
-    """Scores the saved serving model and a freshly trained challenger on the same test split;
-    deploys the challenger unless its AUC is more than ``margin`` below the champion's."""
-    path = f"{pm.models_root(spark, sf_dir)}/serving"
-    champion = md.ChurnModel.load(spark, path) if pm._exists(spark, f"{path}/manifest/_SUCCESS") else None
-    data = pm.model_data(spark, sf_dir)
-    train = data.filter(F.col("split") == "train")
-    test = data.filter(F.col("split") == "test")
-    challenger = md.ChurnModel("boosted", {"boosted": md.fit_boosted(train, seed=challenger_seed)})
+def challenge(spark: SparkSession, sf_dir: str, challenger: md.ChurnModel, params: dict, test: DataFrame, run: str, margin: float, trigger: str):
+    """Scores the deployed model and ``challenger`` on the same rows, and deploys and registers the
+    challenger unless its AUC is more than ``margin`` lower. Logs a run with both AUCs."""
+    champion = pm.deployed_model(spark, sf_dir)
     scored = challenger.score(test).select(F.lit("challenger").alias("model"), "is_churned", "churn_probability")
     if champion is not None:
         scored = scored.unionByName(champion.score(test).select(F.lit("champion").alias("model"), "is_churned", "churn_probability"))
-    aucs = ev.roc_auc(scored, group=["model"]).groupBy().pivot("model", ["champion", "challenger"]).agg(F.first("auc"))
-    out = aucs.select(
-        F.col("champion").alias("champion_auc"), F.col("challenger").alias("challenger_auc"),
-        (F.col("champion").isNull() | (F.col("challenger") >= F.col("champion") - margin)).alias("deploy"),
-    )
-    decision = out.first()
-    if decision["deploy"]:
-        challenger.save(spark, f"{pm.models_root(spark, sf_dir)}/challenger-{challenger_seed}")
-        registry.register_saved(spark, sf_dir, "boosted", decision["challenger_auc"], 0.0, 0.0)
-    return spark.createDataFrame([tuple(decision)], "champion_auc double, challenger_auc double, deploy boolean")
+    scored = scored.cache()
+    aucs = {r["model"]: r["auc"] for r in ev.roc_auc(scored, group=["model"]).collect()}
+    old, new = aucs.get("champion"), aucs["challenger"]
+    wins = old is None or new >= old - margin
+    path = f"{run}/challenger"
+    challenger.save(spark, path)
+    metrics = ev.classification_metrics(scored.filter(F.col("model") == "challenger")).first()
+    scored.unpersist()
+    if wins:
+        pm.deploy(spark, sf_dir, path)
+        registry.register_saved(spark, sf_dir, challenger.kind, new, metrics["f1"], metrics["accuracy"])
+    registry.log_run(spark, sf_dir, challenger.kind, params, {"test_auc_roc": new, "champion_test_auc_roc": old}, path, trigger)
+    return old, new, wins
+
+
+def champion_challenger(spark: SparkSession, sf_dir: str, challenger_seed: int = 7, margin: float = 0.01) -> DataFrame:
+    """Trains a challenger and deploys it unless its AUC on the test split is more than ``margin``
+    below that of the deployed model."""
+    run, params = pm.new_run(spark, sf_dir), md.BOOSTED | {"seed": challenger_seed}
+    data = pm.run_data(spark, sf_dir, run)
+    train = data.filter(F.col("split") == "train").cache()
+    challenger = md.ChurnModel("boosted", {"boosted": md.fit_boosted(train, **params)})
+    train.unpersist()
+    result = challenge(spark, sf_dir, challenger, params, data.filter(F.col("split") == "test"), run, margin, "challenger")
+    return spark.createDataFrame([result], "champion_auc double, challenger_auc double, deploy boolean")
 
 
 def draw_trials(n: int, seed: int = 42, light: bool = False) -> list[dict]:
@@ -153,30 +170,33 @@ def draw_trials(n: int, seed: int = 42, light: bool = False) -> list[dict]:
             "featureSubsetStrategy": f"{rng.uniform(0.6, 1.0):.4f}",
         }
         if light:
-            p["maxDepth"] = 5
-            p["minInstancesPerNode"] = rng.randint(5, 100)
+            # A tree of depth d has at most 2 ** d leaves.
             p["leaves"] = rng.randint(20, 150)
+            p["maxDepth"] = p["leaves"].bit_length() - 1
+            p["minInstancesPerNode"] = rng.randint(5, 100)
         out.append(p)
     return out
 
 
-def tune_boosted(spark: SparkSession, sf_dir: str, trials: int = 50, parallelism: int = 8) -> DataFrame:
+def tune_boosted(spark: SparkSession, sf_dir: str, trials: int = 50, parallelism: int = 8, light: bool = False) -> DataFrame:
     """Random search: each trial fits on train and scores validation; trials run as concurrent
     Spark jobs. One row per trial with its settings and exact validation AUC."""
-    data = pm.model_data(spark, sf_dir)
-    train = data.filter(F.col("split") == "train").select("player_id", "is_churned", "features").checkpoint()
-    val = data.filter(F.col("split") == "validation").select("player_id", "is_churned", "features").checkpoint()
-    settings = draw_trials(trials)
+    data = pm.run_data(spark, sf_dir, pm.input_run(spark, sf_dir)).select("split", "player_id", "is_churned", "features")
+    train = data.filter(F.col("split") == "train").cache()
+    val = data.filter(F.col("split") == "validation").cache()
+    settings = draw_trials(trials, light=light)
 
     def run(i_p):
         i, p = i_p
-        m = md.fit_boosted(train, seed=42, **p)
+        m = md.fit_boosted(train, seed=42, **{k: v for k, v in p.items() if k != "leaves"})
         s = md.probability(m, val, "churn_probability")
         auc = ev.roc_auc(s).first()["auc"]
         return (i + 1, {k: str(v) for k, v in p.items()}, float(auc))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(run, enumerate(settings)))
+    train.unpersist()
+    val.unpersist()
     df = spark.createDataFrame(rows, "trial int, params map<string,string>, val_auc double")
     from pyspark.sql import Window
 
@@ -222,38 +242,37 @@ def drift_gated_retrain(spark: SparkSession, sf_dir: str, trials: int = 20, retr
         trials_df = tune_boosted(spark, sf_dir, trials)
         best = trials_df.filter("is_best").first()["params"]
         params = {k: (int(v) if k in ("maxIter", "maxDepth") else float(v) if k != "featureSubsetStrategy" else v) for k, v in best.items() if k not in ("leaves",)}
-        data = pm.model_data(spark, sf_dir)
-        fit_rows = data.filter(F.col("split").isin("train", "validation"))
+        run = pm.new_run(spark, sf_dir)
+        data = pm.run_data(spark, sf_dir, run)
+        new = md.ChurnModel("boosted", {"boosted": md.fit_boosted(data.filter(F.col("split").isin("train", "validation")), **params)})
         test = data.filter(F.col("split") == "test")
-        new = md.ChurnModel("boosted", {"boosted": md.fit_boosted(fit_rows, **params)})
-        champ = pm.serving_model(spark, sf_dir)
-        s = new.score(test).select(F.lit("challenger").alias("model"), "is_churned", "churn_probability").unionByName(
-            champ.score(test).select(F.lit("champion").alias("model"), "is_churned", "churn_probability"))
-        aucs = {r["model"]: r["auc"] for r in ev.roc_auc(s, group=["model"]).collect()}
-        champion_auc, challenger_auc = aucs.get("champion"), aucs.get("challenger")
-        deployed = champion_auc is None or challenger_auc >= champion_auc - 0.01
-        if deployed:
-            new.save(spark, f"{pm.models_root(spark, sf_dir)}/retrained")
-            registry.register_saved(spark, sf_dir, "boosted", challenger_auc, 0.0, 0.0)
+        champion_auc, challenger_auc, deployed = challenge(spark, sf_dir, new, params, test, run, 0.01, "drift")
     return spark.createDataFrame(
         [(summary["drifted_features"], int(summary["tested"]), ratio, retrain, champion_auc, challenger_auc, deployed)],
         "drifted_features array<string>, tested bigint, drift_ratio double, retrain boolean, champion_auc double, challenger_auc double, deployed boolean",
     )
 
 
+def fresh_times(times: Column, ttl_micros: int) -> Column:
+    """Of the sorted ``times`` of one input, those at which it is scored: the first, and each that comes
+    more than ``ttl_micros`` after the last such time."""
+    start = F.array().cast("array<bigint>")
+    return F.aggregate(times, start, lambda done, t: F.when(F.size(done) == 0, F.array(t)).when(t - F.try_element_at(done, F.lit(-1)) > ttl_micros, F.array_append(done, t)).otherwise(done))
+
+
 def score_incremental(spark: SparkSession, sf_dir: str, ttl_seconds: int = 300) -> DataFrame:
-    """Result reuse: each raw player row is a scoring request at its ``updated_at``; a request
-    reuses the score of an identical input (MD5 of its JSON) scored within ``ttl_seconds``
-    before it, otherwise it is scored. Identical inputs are scored once (distinct keys), and
-    reuse is an equi-join on the input hash plus a time condition."""
-    raw = raw_players(spark, sf_dir)
-    from playerlytics.functions.rules import INFERENCE_INPUTS
-
-    keyed = raw.withColumn("input_hash", F.md5(F.to_json(F.struct(*[F.col(c) for c in sorted(INFERENCE_INPUTS)])))).withColumnRenamed("updated_at", "requested_at")
-    distinct_inputs = keyed.groupBy("input_hash").agg(F.min("requested_at").alias("first_seen"), F.first(F.struct(*INFERENCE_INPUTS, "player_id"), ignorenulls=True).alias("_in")).select("input_hash", "first_seen", "_in.*")
-    scored, _ = score_players(spark, sf_dir, distinct_inputs)
-    fresh = scored.join(distinct_inputs.select("player_id", "input_hash", "first_seen"), "player_id").select("input_hash", "first_seen", "churn_probability", "risk_level").dropDuplicates(["input_hash"])
-    req = keyed.select("player_id", "requested_at", "input_hash")
-    joined = req.join(fresh, "input_hash", "left")
-    reused = (F.col("requested_at") > F.col("first_seen")) & (F.unix_micros("requested_at") - F.unix_micros("first_seen") <= ttl_seconds * 1_000_000)
-    return joined.select("player_id", "requested_at", "input_hash", "churn_probability", "risk_level", F.coalesce(reused, F.lit(False)).alias("cache_hit"))
+    """Result reuse: each raw player row is a scoring request at its ``updated_at``. It reuses the
+    score of an identical input (by the MD5 of its JSON) that was scored at most ``ttl_seconds``
+    before. Each distinct input goes through the model once, and requests get its score by the
+    hash of their input."""
+    keyed = raw_players(spark, sf_dir).withColumn("input_hash", F.md5(F.to_json(F.struct(*[F.col(c) for c in sorted(INFERENCE_INPUTS)]))))
+    at = F.unix_micros("updated_at")
+    inputs = keyed.groupBy("input_hash").agg(
+        F.first(F.struct(*INFERENCE_INPUTS)).alias("_in"), F.min("player_id").alias("player_id"), F.array_sort(F.collect_set(at)).alias("_times")
+    ).select("input_hash", "player_id", "_in.*", fresh_times(F.col("_times"), ttl_seconds * 1_000_000).alias("_fresh"))
+    scored, _ = score_players(spark, sf_dir, inputs, keep=("input_hash", "_fresh"))
+    requests = keyed.select("player_id", F.col("updated_at").alias("requested_at"), "input_hash")
+    hit = ~F.array_contains("_fresh", F.unix_micros("requested_at"))
+    return requests.join(scored.select("input_hash", "_fresh", "churn_probability", "risk_level"), "input_hash", "left").select(
+        "player_id", "requested_at", "input_hash", "churn_probability", "risk_level", F.coalesce(hit, F.lit(False)).alias("cache_hit")
+    )

@@ -1,12 +1,15 @@
-"""Model jobs: training, comparison, the saved serving model and the jobs that use it.
+"""Model jobs: training, comparison, the deployed model and the jobs that use it.
 
-Fitted models are saved under the dataset's warehouse folder and reused by later jobs
-(the same way a deployed model is loaded rather than retrained for each request).
+A training run keeps its data, with the split, and its models in one folder. Queries about one
+model share the run of the current player file, which is named by the file's version; a
+training job starts a run of its own. Deploying a model writes a new version of a small
+table that names its folder, and scoring jobs load the model named there.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +18,10 @@ from playerlytics.operators import evaluation as ev
 from playerlytics.operators import models as md
 from playerlytics.operators import players as pl
 from playerlytics.operators import preprocess as pp
-from playerlytics.plans.inputs import current_players
+from playerlytics.plans.inputs import current_players, raw_players
 from playerlytics.session import dataset_root
-from playerlytics.sources.sinks import _fs, append_table, read_current, replace_table
+from playerlytics.sources.sinks import _fs, read_current, replace_table
+from playerlytics.sources.tables import table_path
 
 
 def models_root(spark: SparkSession, sf_dir: str) -> str:
@@ -38,26 +42,43 @@ def model_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     return md.assemble(coded.join(split, "player_id"))
 
 
+def input_run(spark: SparkSession, sf_dir: str) -> str:
+    """Folder of the training run for the player file as it is now: new data give a new folder."""
+    fs, path = _fs(spark, table_path(sf_dir, "players"))
+    files = fs.listStatus(path)
+    version = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return f"{models_root(spark, sf_dir)}/input-{hashlib.md5(chr(10).join(version).encode()).hexdigest()[:12]}"
+
+
+def new_run(spark: SparkSession, sf_dir: str) -> str:
+    return f"{models_root(spark, sf_dir)}/run-{uuid.uuid4().hex}"
+
+
+def run_data(spark: SparkSession, sf_dir: str, run: str) -> DataFrame:
+    """The data of a training run: assembled and split once, then read by all its fits and scores."""
+    stored = read_current(spark, f"{run}/data")
+    return stored if stored is not None else replace_table(model_data(spark, sf_dir), f"{run}/data")
+
+
 def feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Training statistics and vocabularies of the current valid players (saved once, then reused)."""
-    path = f"{models_root(spark, sf_dir)}/store"
-    stored = read_current(spark, path)
-    if stored is not None:
-        return stored
-    return replace_table(pp.store_statistics(pl.player_features(current_players(spark, sf_dir))), path)
+    """The stored training statistics and vocabularies, built if there are none yet."""
+    from playerlytics.plans.jobs import build_feature_store, feature_store_root
+
+    stored = read_current(spark, f"{feature_store_root(spark, sf_dir)}/statistics")
+    return stored if stored is not None else build_feature_store(spark, sf_dir)
 
 
-def trained(spark: SparkSession, sf_dir: str, kind: str) -> md.ChurnModel:
-    """The model of ``kind`` fitted on the training split, loaded when already saved."""
-    path = f"{models_root(spark, sf_dir)}/{kind}"
+def trained(spark: SparkSession, sf_dir: str, kind: str, run: str | None = None) -> md.ChurnModel:
+    """The model of ``kind`` of a training run, fitted on its training split if the run has none yet."""
+    run = run or input_run(spark, sf_dir)
+    path = f"{run}/{kind}"
     if _exists(spark, f"{path}/manifest/_SUCCESS"):
         return md.ChurnModel.load(spark, path)
-    data = model_data(spark, sf_dir)
-    train = data.filter(F.col("split") == "train").select("player_id", "is_churned", "features").cache()
     base = {}
     if kind in ("voting", "stacking"):
         for k in ("logistic", "boosted", "boosted_light") if kind == "voting" else ("boosted", "boosted_light"):
-            base[k] = trained(spark, sf_dir, k).parts[k]
+            base[k] = trained(spark, sf_dir, k, run).parts[k]
+    train = run_data(spark, sf_dir, run).filter(F.col("split") == "train").select("player_id", "is_churned", "features").cache()
     model = md.fit_kind(kind, train, base=base)
     train.unpersist()
     model.save(spark, path)
@@ -65,8 +86,9 @@ def trained(spark: SparkSession, sf_dir: str, kind: str) -> md.ChurnModel:
 
 
 def test_scores(spark: SparkSession, sf_dir: str, kind: str, split: str = "test") -> DataFrame:
-    data = model_data(spark, sf_dir).filter(F.col("split") == split)
-    return trained(spark, sf_dir, kind).score(data, keep_parts=True)
+    run = input_run(spark, sf_dir)
+    data = run_data(spark, sf_dir, run).filter(F.col("split") == split)
+    return trained(spark, sf_dir, kind, run).score(data, keep_parts=True)
 
 
 def train_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,13 +116,13 @@ def train_stacking(spark: SparkSession, sf_dir: str) -> DataFrame:
 COMPARED = ["logistic", "boosted", "boosted_light", "voting"]
 
 
-def compare_models(spark: SparkSession, sf_dir: str, kinds: list[str] = COMPARED) -> DataFrame:
+def compare_models(spark: SparkSession, sf_dir: str, run: str, kinds: list[str] = COMPARED) -> DataFrame:
     """Validation and test metrics of each model from one grouped evaluation over the union
     of all scored rows."""
-    data = model_data(spark, sf_dir).filter(F.col("split").isin("validation", "test"))
+    data = run_data(spark, sf_dir, run).filter(F.col("split").isin("validation", "test"))
     # Score the three base models once; voting is their mean. The scored rows are checkpointed
     # so the grouped evaluation below does not re-run the models for every aggregate.
-    voting = md.ChurnModel("voting", {k: trained(spark, sf_dir, k).parts[k] for k in ("logistic", "boosted", "boosted_light")})
+    voting = md.ChurnModel("voting", {k: trained(spark, sf_dir, k, run).parts[k] for k in ("logistic", "boosted", "boosted_light")})
     base = voting.score(data, keep_parts=True).select(
         "split", "is_churned", "p_logistic", "p_boosted", "p_boosted_light", F.col("churn_probability").alias("p_voting")
     ).checkpoint()
@@ -125,30 +147,44 @@ def compare_models(spark: SparkSession, sf_dir: str, kinds: list[str] = COMPARED
     ).orderBy(order, "split")
 
 
+def deployed_model(spark: SparkSession, sf_dir: str) -> md.ChurnModel | None:
+    """The model that scoring jobs use, or None if none was deployed."""
+    deployed = read_current(spark, f"{models_root(spark, sf_dir)}/deployed")
+    return None if deployed is None else md.ChurnModel.load(spark, deployed.first()["path"])
+
+
+def deploy(spark: SparkSession, sf_dir: str, path: str) -> None:
+    """Makes the model saved at ``path`` the one that scoring jobs use from now on."""
+    replace_table(spark.createDataFrame([(path,)], "path string"), f"{models_root(spark, sf_dir)}/deployed")
+
+
 def serving_model(spark: SparkSession, sf_dir: str) -> md.ChurnModel:
-    """The saved serving model: the best model by validation AUC (trained and chosen if absent)."""
-    path = f"{models_root(spark, sf_dir)}/serving"
-    if _exists(spark, f"{path}/manifest/_SUCCESS"):
-        return md.ChurnModel.load(spark, path)
-    report = compare_models(spark, sf_dir)
-    best = report.filter("is_best").select("model").first()[0]
-    model = trained(spark, sf_dir, best)
-    model.save(spark, path)
+    """The deployed model. If there is none, models are trained and the best is deployed first."""
+    model = deployed_model(spark, sf_dir)
+    if model is None:
+        run = input_run(spark, sf_dir)
+        best = compare_models(spark, sf_dir, run).filter("is_best").first()["model"]
+        model = trained(spark, sf_dir, best, run)
+        deploy(spark, sf_dir, f"{run}/{best}")
     return model
 
 
-def train_churn_models(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Trains and compares the models, saves the best as the serving model, appends one run per
-    model to the run history and registers the saved model."""
+def train_churn_models(spark: SparkSession, sf_dir: str, max_repeat_share: float = 0.05) -> DataFrame:
+    """Trains and compares all models anew, deploys the best, appends one run per model to the
+    run history and registers the best with its test metrics. Fails, like the ingest, on a player
+    file that is empty or has too many repeated rows."""
     from playerlytics.plans import registry
 
-    report = replace_table(compare_models(spark, sf_dir), f"{dataset_root(spark, sf_dir)}/model_comparison")
-    model = serving_model(spark, sf_dir)
-    registry.log_runs(spark, sf_dir, report)
+    pl.require_few_repeats(raw_players(spark, sf_dir), max_repeat_share)
+    run = new_run(spark, sf_dir)
+    report = replace_table(compare_models(spark, sf_dir, run), f"{dataset_root(spark, sf_dir)}/model_comparison")
     best = report.filter("is_best").filter(F.col("split") == "test").first()
-    if best is not None:
-        registry.register_saved(spark, sf_dir, model.kind, best["auc_roc"], best["f1"], best["accuracy"])
-    return report
+    trained(spark, sf_dir, best["model"], run)
+    deploy(spark, sf_dir, f"{run}/{best['model']}")
+    registry.log_comparison(spark, sf_dir, report, run)
+    registry.register_saved(spark, sf_dir, best["model"], best["auc_roc"], best["f1"], best["accuracy"])
+    order = F.array_position(F.array(*[F.lit(k) for k in COMPARED]), F.col("model"))
+    return report.orderBy(order, "split")
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -157,11 +193,3 @@ def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), F.array_position(F.array(*[F.lit(c) for c in md.FEATURE_NAMES]), F.col("feature"))))).select("feature", "importance", F.col("rank").cast("int"))
-
-
-def fit_timestamp() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-
-
-def append_predictions(spark: SparkSession, sf_dir: str, scored: DataFrame) -> None:
-    append_table(scored, f"{dataset_root(spark, sf_dir)}/predictions")

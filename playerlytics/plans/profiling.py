@@ -11,6 +11,8 @@ from playerlytics.operators import preprocess as pp
 from playerlytics.operators import profiling as pr
 from playerlytics.operators import stats as st
 from playerlytics.plans.inputs import current_features, current_players, raw_players
+from playerlytics.session import dataset_root
+from playerlytics.sources.sinks import replace_table
 
 
 def dataset_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -140,8 +142,10 @@ def store_range_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pp.range_check(train_f, serve_f)
 
 
-def validate_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return pl.validate_raw(raw_players(spark, sf_dir))
+def validate_raw(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
+    """Violations of the player schema per column and rule; ``strict`` raises if there are any."""
+    report = pl.validate_raw(raw_players(spark, sf_dir))
+    return pl.raise_on_violations(report) if strict else report
 
 
 def validate_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -149,7 +153,11 @@ def validate_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return pl.validate_inference(raw_players(spark, sf_dir)).select("player_id", "updated_at", "valid", "failed_rules")
+    """Checks every player row as a scoring request and writes the invalid ones, with their
+    reasons, to the quarantine table."""
+    checked = pl.validate_inference(raw_players(spark, sf_dir))
+    replace_table(checked.filter(~F.col("valid")).drop("valid"), f"{dataset_root(spark, sf_dir)}/inference_quarantine")
+    return checked.select("player_id", "updated_at", "valid", "failed_rules")
 
 
 def validate_constraints(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from playerlytics.operators.models import FEATURE_NAMES, SETTINGS
 from playerlytics.session import dataset_root
 from playerlytics.sources import schemas
 from playerlytics.sources.sinks import append_table, read_current, replace_table
@@ -23,17 +25,19 @@ def registry_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def merge_model(registry: DataFrame, entry: DataFrame, activate: bool = True) -> DataFrame:
     """Merges one new entry into the registry: same model_name updates that row in place (its
     model_id kept), otherwise a new row gets 1 + the largest model_id; ``activate`` makes the
-    entry the only active row. Running the same merge twice gives the same table."""
-    e = entry.limit(1)
+    entry the only active row, otherwise it stays as active as it was. Running the same merge twice gives the same table."""
+    if entry.count() != 1:
+        raise ValueError("one registry entry is merged at a time")
+    e = entry.select([c for c in entry.columns if c != "is_active"])
     next_id = registry.agg((F.coalesce(F.max("model_id"), F.lit(0)) + 1).alias("_next"))
-    existing = registry.select("model_name", F.col("model_id").alias("_old_id"))
+    existing = registry.groupBy("model_name").agg(F.min("model_id").alias("_old_id"), F.bool_or("is_active").alias("_was_active"))
     new_row = (
         e.join(existing, "model_name", "left")
         .crossJoin(next_id)
         .select(
             F.coalesce(F.col("_old_id"), F.col("_next")).alias("model_id"),
             "model_name", "model_type", "auc_roc", "f1_score", "accuracy", "feature_count",
-            F.lit(True).alias("is_active") if activate else F.coalesce(F.col("is_active"), F.lit(False)).alias("is_active"),
+            F.lit(True).alias("is_active") if activate else F.coalesce(F.col("_was_active"), F.lit(False)).alias("is_active"),
             "trained_at",
         )
     )
@@ -73,45 +77,34 @@ def register_saved(spark: SparkSession, sf_dir: str, kind: str, auc: float, f1:
     return register_model(spark, sf_dir, entry, activate=True)
 
 
-def run_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Runs of the input folder plus runs logged by jobs."""
-    base = read_table(spark, sf_dir, "run_history")
-    path = f"{dataset_root(spark, sf_dir)}/run_history"
-    try:
-        logged = spark.read.schema(schemas.RUN_HISTORY).parquet(path)
-        return base.unionByName(logged)
-    except Exception:  # no job has logged a run yet
-        return base
-
-
-def log_runs(spark: SparkSession, sf_dir: str, report: DataFrame, experiment: str = "churn-training", trigger: str = "manual") -> None:
-    """Appends one FINISHED run per model of a comparison report."""
-    from playerlytics.operators.models import FEATURE_NAMES
-
-    prefix = F.when(F.col("split") == "validation", "val_").otherwise("test_")
-
-    def entry(name, col):
-        return F.struct(F.concat(prefix, F.lit(name)).alias("key"), F.col(col).cast("double").alias("value"))
-
-    metrics = report.groupBy("model").agg(
-        F.map_from_entries(
-            F.flatten(F.collect_list(F.array(entry("auc_roc", "auc_roc"), entry("accuracy", "accuracy"), entry("f1_score", "f1"))))
-        ).alias("metrics")
-    )
-    runs = metrics.select(
-        F.expr("uuid()").alias("run_id"),
-        F.lit(experiment).alias("experiment_name"),
-        F.col("model").alias("model_type"),
-        F.create_map(F.lit("source"), F.lit(sf_dir)).alias("params"),
-        "metrics",
-        F.create_map(F.lit("trigger"), F.lit(trigger)).alias("tags"),
-        F.array(*[F.lit(n) for n in FEATURE_NAMES]).alias("feature_names"),
-        F.concat(F.lit(f"{dataset_root(spark, sf_dir)}/models/"), F.col("model")).alias("artifact_uri"),
-        F.current_timestamp().alias("start_time"),
-        F.lit("FINISHED").alias("status"),
-    )
-    append_table(runs, f"{dataset_root(spark, sf_dir)}/run_history")
-
+def log_run(spark: SparkSession, sf_dir: str, kind: str, params: dict, metrics: dict, artifact: str, trigger: str = "manual") -> None:
+    """Appends a finished run of one model to the run history."""
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    values = {
+        "run_id": uuid.uuid4().hex,
+        "experiment_name": "churn-training",
+        "model_type": kind,
+        "params": {k: str(v) for k, v in params.items()},
+        "metrics": {k: float(v) for k, v in metrics.items() if v is not None},
+        "tags": {"trigger": trigger},
+        "feature_names": list(FEATURE_NAMES),
+        "artifact_uri": artifact,
+        "start_time": now,
+        "status": "FINISHED",
+    }
+    row = tuple(values[f.name] for f in schemas.RUN_HISTORY.fields)
+    append_table(spark.createDataFrame([row], schemas.RUN_HISTORY), f"{dataset_root(spark, sf_dir)}/run_history")
+
+
+def log_comparison(spark: SparkSession, sf_dir: str, report: DataFrame, run: str) -> None:
+    """Appends one run per model of a comparison, with its settings and its metrics on both splits."""
+    metrics: dict[str, dict] = {}
+    for r in report.collect():  # two rows per model
+        prefix = "val_" if r["split"] == "validation" else "test_"
+        own = metrics.setdefault(r["model"], {})
+        own.update({f"{prefix}auc_roc": r["auc_roc"], f"{prefix}accuracy": r["accuracy"], f"{prefix}f1_score": r["f1"]})
+    for kind, own in metrics.items():
+        log_run(spark, sf_dir, kind, SETTINGS[kind], own, f"{run}/{kind}")
 
 
 def leaderboard(runs: DataFrame, metric: str = "val_auc_roc") -> DataFrame:

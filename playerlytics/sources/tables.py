@@ -17,14 +17,12 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, sf_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a file stream: every Parquet file that lands in the folder is new input."""
-    reader = (
-        spark.readStream.schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    """Read table ``name`` as a file stream. If the table is a folder, every Parquet file that lands in it is new input."""
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(sf_dir.rstrip("/"))
+    # Spark streams a single file only if it is given as a pattern; a pattern matches a folder too.
+    return reader.parquet(f"{table_path(sf_dir, name)[:-1]}[t]")
 
 
 def read_player_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Streaming ingest of the activity log into a per-player, per-day table.
 
-Redelivered records are dropped by ``event_id`` with streaming state bounded by an
-event-time watermark (records arrive at most a few days late). Each micro-batch's per-day
-sums are written to a folder named by the batch id, so a batch re-run after a failure
-overwrites its own output instead of adding to it; the checkpoint holds the source offsets
-and the de-duplication state. The table is read by folding all batch folders per
-(player, day), which is a merge of upserts: the same final rows whatever the batch
-boundaries and however often the job was restarted.
+A record that was delivered before, however long ago, is dropped by ``event_id``: each
+micro-batch is compared with the ids that earlier batches have written, stored by day, so
+that only the days in the batch are read. A batch writes its ids and per-day sums to folders
+named by the batch id and compares itself with smaller ids only, so a batch that runs again
+after a failure replaces its own output. The table is read by folding all batches per (player,
+day): the same final rows whatever the batch boundaries and however often the job restarted.
 """
 
 from __future__ import annotations
@@ -17,21 +16,25 @@ from pyspark.sql import functions as F
 from playerlytics.operators import activity as ac
 from playerlytics.sources.tables import read_stream
 
-DEDUP_HORIZON = "7 days"
+_IDS = "event_id long, batch_id long, day date"
 
 
-def start_activity_ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, horizon: str = DEDUP_HORIZON):
-    """Starts the streaming query; returns the ``StreamingQuery``."""
-    values = (
-        stream.withWatermark("ts", horizon)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    rows = ac.event_values(values)
+def start_activity_ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+    """Starts the streaming query; returns the ``StreamingQuery``. Late records count like all others."""
+    ids_path = f"{table_path}_ids"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ac.per_day(batch).drop("login").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        fresh = batch.withColumn("day", F.to_date("ts")).dropDuplicates(["event_id"])
+        if batch_id:
+            seen = spark.read.schema(_IDS).parquet(ids_path).filter(F.col("batch_id") < batch_id)
+            fresh = fresh.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti")
+        fresh = fresh.persist()
+        fresh.select("event_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{ids_path}/batch_id={batch_id}")
+        ac.per_day(ac.event_values(fresh.drop("day"))).drop("login").write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        fresh.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -47,13 +50,6 @@ def read_activity_days(spark: SparkSession, table_path: str) -> DataFrame:
     ).withColumn("login", F.col("minutes") > 0)
 
 
-def compact_activity_days(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
-    """Writes the folded table as one new version (for readers that want a single copy)."""
-    from playerlytics.sources.sinks import replace_table
-
-    return replace_table(read_activity_days(spark, table_path), out_path)
-
-
 def ingest_activity_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs the ingest over everything available in the folder (resuming from its checkpoint)
     and returns the per-day table."""
