@@ -8,10 +8,6 @@ from playerlytics.operators import monitoring as mo
 from playerlytics.sources.tables import read_table
 
 
-def event_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return mo.event_rates(read_table(spark, sf_dir, "scoring_requests"))
-
-
 def windowed_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mo.windowed_quantiles(read_table(spark, sf_dir, "scoring_requests"))
 
