@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playerlytics.session import checkpoint_root
 
@@ -60,3 +61,23 @@ def add_arrays(rows: DataFrame, parts: int, kind: str) -> np.ndarray:
 def in_parts(numbers: np.ndarray, parts: int) -> pd.DataFrame:
     """An array as rows for ``add_arrays``; ``parts`` must divide its length."""
     return pd.DataFrame({"part": range(parts), "numbers": [x.tobytes() for x in np.split(numbers, parts)]})
+
+
+class NumberFilter:
+    """A table of fixed size that tells whether a number may be among those of ``keys``.
+
+    It holds for every such number and for few others, as long as there are fewer than
+    ``size`` of them. Rows for which it fails need not be moved to a join; the join decides about
+    the rest. ``keys`` has one column of hashes. The table takes ``size`` / 8 bytes.
+    """
+
+    def __init__(self, keys: DataFrame, size: int = 1 << 26):
+        slot = keys.select(F.col(keys.columns[0]).bitwiseAND(size - 1).alias("slot"))
+        words = slot.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits"))
+        found, table = words.toArrow(), np.zeros(size // 64, np.int64)
+        table[found["word"].to_numpy()] = found["bits"].to_numpy()
+        self.size, self.table = size, keys.sparkSession.sparkContext.broadcast(table.view(np.uint64))
+
+    def may_hold(self, numbers: np.ndarray) -> np.ndarray:
+        slot = np.asarray(numbers, np.int64).view(np.uint64) & np.uint64(self.size - 1)
+        return (self.table.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
