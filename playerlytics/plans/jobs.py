@@ -60,14 +60,14 @@ def build_feature_store(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def segment_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fits the segmentation, saves scaler, centroids and names together, writes the per-segment
+    """Fits the segmentation, saves scaler, centroids and names as one row of one table, writes the per-segment
     summary and returns one row per player with its segment and distance to its centroid."""
     root = out_dir or f"{dataset_root(spark, sf_dir)}/segments"
     players = pl.player_features(current_players(spark, sf_dir))
     scaler, model, names = sg.fit_segments(players)
-    replace_table(scaler, f"{root}/scaler")
-    replace_table(names, f"{root}/names")
-    model.write().overwrite().save(f"{root}/kmeans")
+    centers = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, center array<double>")
+    clusters = names.join(centers, "cluster").agg(F.collect_list(F.struct("cluster", "segment", "center")).alias("clusters"))
+    replace_table(scaler.agg(F.collect_list(F.struct("feature", "mean", "std")).alias("scaler")).crossJoin(clusters), f"{root}/model")
     assigned = sg.assign_segments(players, scaler, model, names).checkpoint()
     total = assigned.agg(F.count(F.lit(1)).alias("_all"))
     summary = assigned.groupBy("segment").agg(

@@ -87,3 +87,10 @@ def test_every_request_gets_the_score_of_its_own_input(spark, data_dir, small_mo
     assert rows.groupBy("input_hash").agg(F.count_distinct("churn_probability").alias("n")).filter("n > 1").count() == 0
     versions = rows.filter("churn_probability is not null").groupBy("player_id").agg(F.count_distinct("input_hash").alias("n")).filter("n > 1")
     assert versions.count() > 0
+
+
+def test_segment_parts_are_saved_together(spark, data_dir):
+    players = jobs.segment_players(spark, data_dir)
+    saved = read_current(spark, f"{dataset_root(spark, data_dir)}/segments/model").first()
+    assert len(saved["scaler"]) == 7 and {len(c["center"]) for c in saved["clusters"]} == {7}
+    assert {c["segment"] for c in saved["clusters"]} == {r["segment"] for r in players.select("segment").distinct().collect()}
