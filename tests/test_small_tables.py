@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,3 +127,13 @@ def test_strict_validation_raises_and_invalid_requests_are_kept(spark, sf_small)
     invalid = profiling_jobs.validate_inference(spark, sf_small).filter("not valid").count()
     written = read_current(spark, f"{dataset_root(spark, sf_small)}/inference_quarantine")
     assert written.count() == invalid > 0 and written.filter(F.size("failed_rules") == 0).count() == 0
+
+
+def test_correlations_use_the_rows_where_both_values_are_present(spark):
+    data = [(1.0, 2.0, 0.1, None), (2.0, 1.0, 0.1, 5.0), (4.0, None, 0.1, None), (7.0, 9.0, 0.1, None), (1e6, None, 0.2, 6.0)]
+    df = spark.createDataFrame(data, "a double, b double, c double, d double").repartition(3)
+    got = {(r["feature_a"], r["feature_b"]): r["r"] for r in stats.correlation_matrix(df, ["a", "b", "c", "d"]).collect()}
+    a, b = [1, 2, 7], [2, 1, 9]
+    assert got["a", "b"] == pytest.approx(np.corrcoef(a, b)[0, 1])
+    assert got["a", "c"] == pytest.approx(np.corrcoef([1, 2, 4, 7, 1e6], [0.1, 0.1, 0.1, 0.1, 0.2])[0, 1])
+    assert got["b", "c"] is None and got["b", "d"] is None and got["a", "d"] == pytest.approx(1) and len(got) == 6
