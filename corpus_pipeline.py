@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playerlytics.llm.common import materialize, read_documents
 from playerlytics.llm.lines import drop_common_lines
 from playerlytics.llm.mixing import mixed_documents
-from playerlytics.llm.near import near_duplicates
+from playerlytics.llm.near import near_duplicates, row_hash
 from playerlytics.llm.packing import cut_documents, default_tokenizer, place_pieces
 from playerlytics.llm.quality import judge_documents
 
@@ -42,11 +42,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, and all that have none."""
-    sig = F.xxhash64(F.coalesce("text", F.lit("")))
     first = near_duplicates(docs.select("doc_id", "text")).filter("first")
     first = first.select(F.struct("doc_id", "sig").alias("_first")).distinct()
     given = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
-    own = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), sig.alias("sig")).alias("_own"), given)
+    own = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), row_hash().alias("sig")).alias("_own"), given)
     kept = own.join(first, F.col("_own").eqNullSafe(F.col("_first")), "left_semi")
     return kept.dropDuplicates(["_own"]).select("given.*")
 

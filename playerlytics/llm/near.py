@@ -3,7 +3,7 @@
 All n-grams are put in one order, rare ones first. Two similar documents then share an n-gram
 among the first few of each, their prefixes. The join has three steps:
 
-1. Each document is compared with the most typical document that shares a prefix n-gram. Those
+1. Each document is compared with the one that looks most typical of its shared n-grams. Those
    that are similar form a group around it.
 2. A matrix of n-grams and groups holds the union of the prefixes in each group, with bounds on
    its members. A document that isn't in the group queries the matrix; if the bounds show that
@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playerlytics.llm.common import add_arrays, in_parts, materialize, read_documents, small_parts
+from playerlytics.llm.common import NumberFilter, add_arrays, in_parts, materialize, read_documents, small_parts
 from playerlytics.llm.components import connected_components
 from playerlytics.llm.shingles import least_difference, parity_bits, set_number, shingle_sets
 
@@ -77,15 +77,20 @@ def summarize(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return keyed(docs).mapInPandas(summary, schema)
 
 
+def row_hash() -> Column:
+    """A hash of ``doc_id`` and ``text``, the same for equal rows only."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("sig"), "text")
+    return docs.select(F.col("doc_id").cast("long"), row_hash().alias("sig"), "text")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) of nodes whose Jaccard similarity is at least ``percent`` %.
 
     Parity bits rule out most others. For the rest, the n-grams are taken from the texts again.
-    ``sets`` has one row per node, with the ``doc_id`` of a document that has this set.
+    ``sets`` has one row per node, with the ``sig`` of one row that has this set.
     """
 
     @F.pandas_udf(T.BooleanType())
@@ -107,16 +112,16 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, pe
     left = pairs.join(side("a"), "a").join(side("b"), "b").filter(possible("bits_a", "bits_b", "size_a", "size_b"))
     left = materialize(left.select("a", "b"), "possible-pairs")
 
+    nodes = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
+    wanted = NumberFilter(sets.join(nodes, "node", "left_semi").select("sig"))
+
     def items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in small_parts(batches):
-            found = [(set_number(x), x.tobytes()) for x in shingle_sets(part["text"], n)]
-            yield pd.DataFrame(found, columns=["node", "items"])
+            texts = part["text"][wanted.may_hold(part["sig"])]
+            yield pd.DataFrame([(set_number(x), x.tobytes()) for x in shingle_sets(texts, n)], columns=["node", "items"])
 
-    nodes = left.select(F.col("a").alias("node")).union(left.select("b")).distinct()
-    wanted = sets.join(nodes, "node", "left_semi").select("doc_id", "sig")
-    texts, wanted = keyed(docs).alias("d"), wanted.alias("w")
-    texts = texts.join(wanted, F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.sig") == F.col("w.sig")), "left_semi")
-    found = materialize(texts.select("text").mapInPandas(items, "node long, items binary").dropDuplicates(["node"]), "ngram-sets")
+    found = keyed(docs).mapInPandas(items, "node long, items binary")
+    found = found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
     both = left.join(found.select(F.col("node").alias("a"), F.col("items").alias("items_a")), "a")
     both = both.join(found.select(F.col("node").alias("b"), F.col("items").alias("items_b")), "b")
     return both.filter(similar("items_a", "items_b")).select("a", "b")
@@ -125,8 +130,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, pe
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents linked by a Jaccard similarity of at least ``percent`` % of their word n-grams.
 
-    Returns one row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``sig`` (a hash of the
-    text), ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach, and
+    Returns one row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``sig`` (see
+    ``row_hash``), ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links reach, and
     ``first``, true for the rows with this ``doc_id`` and, of those, the smallest ``sig``. No link
     is missed. Words and n-grams are those of ``shingle_sets``. Documents without words, missing
     texts included, are linked with nothing. A missing ``doc_id`` ranks last.
@@ -138,12 +143,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 
     # Prefix n-grams that several sets have, each with the set in which it comes first: one
     # whose other n-grams are as common, so probably the source of the copies.
-    prefix = sets.select("node", "size", F.posexplode("prefix").alias("pos", "item"))
+    prefix = sets.select("node", F.posexplode("prefix").alias("pos", "item"))
     typical = F.min(F.struct("pos", "node")).alias("typical")
-    shared = prefix.groupBy("item").agg(F.count("*").alias("n"), typical).filter("n > 1")
-    shared = materialize(prefix.join(shared.select("item", F.col("typical.node").alias("typical")), "item"), "shared-ngrams")
-
-    pairs = shared.filter("node <> typical").select(F.col("node").alias("a"), F.col("typical").alias("b")).distinct()
+    several = prefix.groupBy("item").agg(F.count("*").alias("n"), typical).filter("n > 1")
+    several = materialize(several.select("item", F.col("typical.node").alias("typical")), "shared-ngrams")
+    known = NumberFilter(several.select("item"))
+
+    @F.pandas_udf("array<struct<pos:int,item:long>>")
+    def often(prefixes: pd.Series) -> pd.Series:
+        at = [np.flatnonzero(known.may_hold(x)) for x in prefixes]
+        return pd.Series([list(zip(k.tolist(), x[k].tolist())) for k, x in zip(at, prefixes)], dtype=object)
+
+    rows = sets.select("node", "size", F.explode(often("prefix")).alias("at")).select("node", "size", "at.*")
+    shared = materialize(rows.join(several, "item"), "ngram-holders")
+
+    # Each set is first compared with the one that is typical of most of its shared n-grams.
+    votes = shared.groupBy("node", "typical").count()
+    closest = F.max_by("typical", F.struct("count", "typical")).alias("b")
+    pairs = votes.groupBy(F.col("node").alias("a")).agg(closest).filter("a <> b")
     near = materialize(similar_pairs(pairs, sets, docs, n, percent), "near-pairs")
     groups = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group"))
     member = shared.join(groups, "node", "left").select(
