@@ -8,7 +8,7 @@ among the first few of each, their prefixes. The join has three steps:
 2. A matrix of n-grams and groups holds the union of the prefixes in each group, with bounds on
    its members. A document that isn't in the group queries the matrix; if the bounds show that
    no member can share enough with it, the group stays closed.
-3. Groups that qualify are opened: their members are compared one by one.
+3. Groups that qualify are opened: their members are compared with the document, block by block.
 
 A large set of near copies so becomes one row per n-gram, not one for each pair of copies.
 """
@@ -29,6 +29,8 @@ from playerlytics.llm.shingles import least_difference, parity_bits, set_number,
 
 #: Size of the table of n-gram counts, and the number of parts in which it is added up.
 COUNTERS, PARTS = 1 << 20, 64
+#: Members of a group that are compared with a query at once.
+BLOCK = 256
 
 
 def commonness(docs: DataFrame, n: int) -> np.ndarray:
@@ -86,6 +88,19 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), row_hash().alias("sig"), "text")
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def possible_members(bits: pd.Series, size: pd.Series, members: pd.Series, percent: pd.Series) -> pd.Series:
+    """The nodes of those ``members`` that the parity bits don't rule out as similar to a set."""
+    out = []
+    for own, n, others, t in zip(bits, size, members, percent):
+        # |A - B| + |B - A| <= (1 - t) / (1 + t) * (|A| + |B|)
+        out.append([
+            m["node"] for m in others
+            if 100 * min(n, m["size"]) >= t * max(n, m["size"]) and (100 + t) * least_difference(own, m["bits"]) <= (100 - t) * (n + m["size"])
+        ])
+    return pd.Series(out, dtype=object)
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) of nodes whose Jaccard similarity is at least ``percent`` %.
 
@@ -96,8 +111,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, n: int, pe
     @F.pandas_udf(T.BooleanType())
     def possible(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
         # |A - B| + |B - A| <= (1 - t) / (1 + t) * (|A| + |B|)
-        most = (100 - percent) * (size_a + size_b) / (100 + percent)
-        return pd.Series([least_difference(x, y) <= m for x, y, m in zip(a, b, most)], dtype=bool)
+        most = (100 - percent) * (size_a + size_b)
+        return pd.Series([(100 + percent) * least_difference(x, y) <= m for x, y, m in zip(a, b, most)], dtype=bool)
 
     @F.pandas_udf(T.BooleanType())
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -183,17 +198,19 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         & (100 * F.col("g.most_size") >= percent * F.col("q.size"))
         & enough(F.least("q.rest", "g.most_rest"), F.col("q.size"), F.col("g.least_size"))
     )
-    opened = q.join(g, qualifies).select("q.item", "q.node", "q.size", "q.rest", F.col("g.group").alias("group"))
-    o, m = opened.alias("o"), stored.alias("m")
-    meets = (
-        (F.col("o.item") == F.col("m.item"))
-        & (F.col("o.group") == F.col("m.group"))
-        & (F.col("m.size") <= F.col("o.size"))
-        & (100 * F.col("m.size") >= percent * F.col("o.size"))
-        & enough(F.least("o.rest", "m.rest"), F.col("o.size"), F.col("m.size"))
+    opened = q.join(g, qualifies).select("q.node", F.col("g.group").alias("group")).distinct()
+
+    # The members of a group, in blocks, so that a query meets one row for many members.
+    bits = sets.select("node", "size", "bits")
+    inside = stored.select("node", "group").distinct()
+    blocks = inside.groupBy("group").agg(F.floor(F.count("*") / BLOCK + 1).alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    blocks = inside.join(bits, "node").join(blocks, "group").groupBy("group", block.alias("block")).agg(
+        F.collect_list(F.struct("node", "size", "bits")).alias("members")
     )
-    a, b = F.col("o.node"), F.col("m.node")
-    others = o.join(m, meets).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    near_enough = F.explode(possible_members("bits", "size", "members", F.lit(percent))).alias("b")
+    others = opened.join(bits, "node").join(blocks, "group").select(F.col("node").alias("a"), near_enough).filter("a <> b")
+    others = others.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links = near.union(similar_pairs(others, sets, docs, n, percent))
 
     component = connected_components(links)
