@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playerlytics.llm.common import add_arrays, in_parts, materialize, read_documents, small_parts
 
-#: Words fall into GROUPS of MEMBERS each: common ones by frequency, all others by their hash into the last groups.
+#: Words have numbers in GROUPS of MEMBERS each: common ones by frequency, all others share those of the last groups by their hash.
 GROUPS, MEMBERS, RARE = 64, 64, 4
 WORDS = GROUPS * MEMBERS
 COMMON = WORDS - RARE * MEMBERS
@@ -48,19 +48,25 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_numbers(texts, common: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all words, with gaps of ``REACH`` around each text, and where each text begins.
+def word_numbers(texts, common: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of all words, with gaps of ``REACH`` around each text, where each text begins, and hashes.
 
-    A gap is filled with ``WORDS``, which stands for no word.
+    A gap is filled with ``WORDS``, which stands for no word. Words outside ``common`` share
+    numbers; for them the last array has a hash of the word, as Spark's ``xxhash64`` gives it.
     """
-    gap, out, starts, at = np.full(REACH, WORDS), [np.full(REACH, WORDS)], [], REACH
-    for text in texts:
-        words = split_words(text)
-        ids = [common[w] if w in common else COMMON + xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) % (WORDS - COMMON) for w in words]
-        out += [np.array(ids, np.int64), gap]
-        starts.append(at)
-        at += len(ids) + REACH
-    return np.concatenate(out), np.array(starts, np.int64)
+    split = [split_words(t) for t in texts]
+    codes, words = pd.factorize(np.array([w for own in split for w in own], dtype=object))
+    known = np.array([common.get(w, -1) for w in words], np.int64)
+    digests = [0 if k >= 0 else xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass"), 42) for w, k in zip(words, known)]
+    digests = np.array(digests, np.uint64).view(np.int64)
+    numbers = np.where(known < 0, COMMON + (digests & (WORDS - COMMON - 1)), known)
+    sizes = np.array([len(own) for own in split], np.int64)
+    starts = REACH + np.cumsum(sizes + REACH) - (sizes + REACH)
+    places = np.arange(len(codes)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    ids = np.full(REACH + int((sizes + REACH).sum()), WORDS)
+    hashes = np.zeros(len(ids), np.int64)
+    ids[places], hashes[places] = numbers[codes], digests[codes]
+    return ids, starts, hashes
 
 
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -143,7 +149,7 @@ def train(docs: DataFrame, common: dict[str, int], flat: np.ndarray, masked: flo
         common, start = shared.value
         flat, slopes, seen = start.copy(), np.full(_SIZE, 1e-6, np.float32), 0
         for part in small_parts(batches):
-            ids, _ = word_numbers(part["text"], common)
+            ids, _, _ = word_numbers(part["text"], common)
             at = np.flatnonzero(ids < WORDS)
             r = np.random.default_rng([seed, len(at)])
             at = r.permutation(at[r.random(len(at)) < masked])
@@ -166,33 +172,58 @@ def score_documents(docs: DataFrame, rounds: int = 2, masked: float = 0.15, rate
     Returns one row per row: ``doc_id``, ``n_words``, ``log_prob``, the sum over all words of the
     log-probability of the word given those around it, and ``mean_log_prob``. A text without
     words, or a missing one, has a sum of 0 and no mean. Word counts and training take in every
-    document; only the vocabulary and the network, both of fixed size, reach the driver.
+    document; only the common words and the network, both of fixed size, reach the driver.
+
+    The network predicts the shared number of a word that is not common. Its probability is
+    multiplied by the word's share of all words with that number, from the counts of all words.
+    A word that was not counted has the share of a word that occurs once.
     """
     counts = materialize(count_words(docs), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
     common = {x["word"]: k for k, x in enumerate(top)}
-    rest = (counts.agg(F.sum("n")).first()[0] or 0) - sum(x["n"] for x in top)
-    n = np.full(WORDS, rest / (WORDS - COMMON))
-    n[: len(top)], n[len(top) : COMMON] = [x["n"] for x in top], 0
+    key, n = F.xxhash64("word"), np.zeros(WORDS)
+    for number, total in counts.groupBy(key.bitwiseAND(WORDS - COMMON - 1)).agg(F.sum("n")).collect():
+        n[COMMON + number] = total
+    for x, number in zip(top, word_numbers([x["word"] for x in top], {})[0][REACH :: REACH + 1]):
+        n[number] -= x["n"]
+    n[: len(top)] = [x["n"] for x in top]
     flat = first_parameters(n)
     for k in range(rounds):
         flat = train(docs, common, flat, masked, rate, k)
-    shared = docs.sparkSession.sparkContext.broadcast((common, flat))
+    shared = docs.sparkSession.sparkContext.broadcast((common, flat, np.log(n + 1)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, flat = shared.value
+        """One row for each text, and one with ``n_words`` -1 for each word in it that is not common."""
+        common, flat, log_totals = shared.value
         p = unpack(flat)
         for part in small_parts(batches):
-            ids, starts = word_numbers(part["text"], common)
+            ids, starts, hashes = word_numbers(part["text"], common)
             log_prob, at = np.zeros(len(ids)), np.flatnonzero(ids < WORDS)
             for low in range(0, len(at), SCORED):
                 log_prob[at[low : low + SCORED]] = predict(p, ids, at[low : low + SCORED])[0]
+            rare = np.flatnonzero((ids >= COMMON) & (ids < WORDS))
+            log_prob[rare] -= log_totals[ids[rare]]
             sizes = np.diff(np.append(starts, len(ids))) - REACH
-            sums = np.add.reduceat(log_prob, starts)
-            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_words": sizes, "log_prob": sums}).astype({"doc_id": "Int64"})
-
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(score, "doc_id long, n_words long, log_prob double")
-    return scored.withColumn("mean_log_prob", F.try_divide("log_prob", "n_words"))
+            row, none = part["row"].to_numpy(), np.zeros(len(rare))
+            columns = {
+                "row": np.append(row, row[np.searchsorted(starts, rare, "right") - 1]),
+                "key": np.append(row, hashes[rare]),
+                "doc_id": pd.concat([part["doc_id"].astype("Int64"), pd.Series(pd.NA, range(len(rare)), "Int64")]).array,
+                "n_words": np.append(sizes, none.astype(np.int64) - 1),
+                "log_prob": np.append(np.add.reduceat(log_prob, starts), none),
+            }
+            yield pd.DataFrame(columns)
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    parts = rows.mapInPandas(score, "row long, key long, doc_id long, n_words long, log_prob double")
+    often = counts.groupBy(key.alias("key")).agg(F.log(F.sum("n")).alias("log_n")).filter("log_n > 0")
+    weighed = parts.join(often, (parts["key"] == often["key"]) & (parts["n_words"] < 0), "left")
+    scored = weighed.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_words").alias("n_words"),
+        F.sum(F.col("log_prob") + F.coalesce("log_n", F.lit(0.0))).alias("log_prob"),
+    )
+    return scored.select("doc_id", "n_words", "log_prob", F.try_divide("log_prob", "n_words").alias("mean_log_prob"))
 
 
 def corpus_scores(spark, sf_dir: str) -> DataFrame:

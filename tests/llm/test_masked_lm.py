@@ -56,6 +56,22 @@ def test_text_in_order_scores_above_the_same_words_shuffled(spark):
         assert (rows[420 + k].log_prob < 0) == (n > 0)
 
 
+def test_words_seen_once_score_below_words_seen_often(spark):
+    """More words than the network has numbers; the last texts are made-up words that occur nowhere else."""
+    r = rng(21)
+    texts = [" ".join(f"w{r.randrange(5000)}" for _ in range(200)) for _ in range(150)]
+    texts += [" ".join(f"x{k}y{i}" for i in range(150)) for k in range(20)]
+    rows = {x.doc_id: x for x in lm.score_documents(frame(spark, texts)).collect()}
+    assert max(rows[150 + k].mean_log_prob for k in range(20)) < min(rows[k].mean_log_prob for k in range(150))
+
+
+def test_hashes_are_those_of_spark(spark):
+    words = ["a", "é", "word" * 20, "\U0001f600"]
+    found = lm.word_numbers(words, {})[2][lm.REACH :: lm.REACH + 1]
+    table = spark.createDataFrame([(w,) for w in words], "word string")
+    assert [x[0] for x in table.selectExpr("xxhash64(word)").collect()] == found.tolist()
+
+
 def test_empty_table(spark):
     assert lm.score_documents(frame(spark, ["a"]).limit(0)).count() == 0
     assert [x.log_prob for x in lm.score_documents(frame(spark, [None, ""])).collect()] == [0, 0]
