@@ -18,10 +18,12 @@ KINDS = ["assign", "access", "hex", "guess"]
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: A word that announces a credential, and the value after a colon, an equals sign or "is".
+_KEYWORD = r"(?:password|passwd|passphrase|passcode|pwd|secret|token|api[ _-]?key|credential)"
+#: A name with a word that announces a credential, and the value after a colon, an equals sign, an arrow or "is".
+#: The name is read on from its last such word, so that long names take no more than one pass.
 _CONTEXT = re.compile(
-    r"""(?ai)\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[ _-]?key|credentials?)\b["']?"""
-    r"""(?:\s{0,3}(?:[:=]|=>|->)|\s{1,3}is:?\s)\s{0,3}(["'`]?)([^\s"'`]+)"""
+    rf"""(?ai){_KEYWORD}(?:(?!{_KEYWORD}|->)[A-Z0-9_.-])*+["']?"""
+    r"""(?:[ \t]*+\s{0,3}(?:=>|->|[:=])|\s{1,3}is:?\s)[ \t]*+\s{0,3}(["'`]?)([^\s"'`]+)"""
 )
 _DATE = re.compile(r"(?:(?:19|20)\d\d([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d)")
 _LONGEST_DATE = 10
@@ -100,7 +102,7 @@ def find_secrets(docs: DataFrame, vocabulary: str, least: float = 10.0) -> DataF
     """Adds ``secrets``, a list of (``kind``, ``start``, ``end``, ``cost``), to each document.
 
     ``assign``, ``access`` and ``hex`` are secrets by their form. ``guess`` is the value after a
-    word such as "password" that would take at least 10 ** ``least`` guesses and is none of
+    name with a word such as "password" in it that would take at least 10 ** ``least`` guesses and is none of
     the others. Places count characters, the end excluded. ``vocabulary`` is the path of a file
     of byte-pair ranks, whose words are the known ones; it is read on the driver. Missing and
     empty texts have no secrets; an input column named ``secrets`` is replaced.
