@@ -141,7 +141,8 @@ def gradient(p: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> np.nd
 def train(docs: DataFrame, common: dict[str, int], flat: np.ndarray, masked: float, rate: float, seed: int) -> np.ndarray:
     """One round over all documents: every task trains a copy of the network, and the copies are averaged.
 
-    In every text a share ``masked`` of the words is to be predicted; copies count by their words.
+    A share ``masked`` of all words is to be predicted; copies count by their words. The network
+    never sees the word that it predicts, so all words can be.
     """
     shared = docs.sparkSession.sparkContext.broadcast((common, flat))
 
@@ -166,7 +167,7 @@ def train(docs: DataFrame, common: dict[str, int], flat: np.ndarray, masked: flo
     return (total[:_SIZE] / total[_SIZE]).astype(np.float32) if len(total) and total[_SIZE] else flat
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, masked: float = 0.15, rate: float = 0.1) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, masked: float = 1.0, rate: float = 0.1) -> DataFrame:
     """Trains the network on the texts of ``docs`` and scores each of them.
 
     Returns one row per row: ``doc_id``, ``n_words``, ``log_prob``, the sum over all words of the

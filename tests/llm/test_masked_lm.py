@@ -1,3 +1,5 @@
+import inspect
+
 import numpy as np
 import pytest
 
@@ -56,6 +58,23 @@ def test_text_in_order_scores_above_the_same_words_shuffled(spark):
         assert (rows[420 + k].log_prob < 0) == (n > 0)
 
 
+def test_default_settings_predict_texts_not_trained_on(spark):
+    r, texts = rng(12), []
+    steps = {k: [r.randrange(60) for _ in range(2)] for k in range(60)}
+    for _ in range(250):
+        words = [r.randrange(60)]
+        while len(words) < 120:
+            words.append(r.choice(steps[words[-1]]))
+        texts.append(" ".join(f"w{k}" for k in words))
+    own = {k: v.default for k, v in inspect.signature(lm.score_documents).parameters.items()}
+    common = {f"w{k}": k for k in range(60)}
+    flat = lm.first_parameters(np.where(np.arange(lm.WORDS) < 60, 400, 0))
+    for k in range(own["rounds"]):
+        flat = lm.train(frame(spark, texts[:200]), common, flat, own["masked"], own["rate"], k)
+    ids = lm.word_numbers(texts[200:], common)[0]
+    assert lm.predict(lm.unpack(flat), ids, np.flatnonzero(ids < lm.WORDS))[0].mean() > -np.log(60) + 1.8
+
+
 def test_words_seen_once_score_below_words_seen_often(spark):
     """More words than the network has numbers; the last texts are made-up words that occur nowhere else."""
     r = rng(21)
