@@ -1,4 +1,10 @@
-"""Removes passages that repeat across documents, found by hashing sentences and lines."""
+"""Removes passages that repeat across documents, found by hashing sentences, lines and runs of words.
+
+Whole sentences and lines are compared as units, wherever each of them came first. Passages that
+begin or end inside a sentence, or have none, are found as windows of words: two equal windows
+have the same least hash among the short grams in them, so only windows whose least gram
+occurs more than once are compared.
+"""
 
 from __future__ import annotations
 
@@ -12,13 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerlytics.llm.common import materialize, read_documents
+from playerlytics.llm.common import NumberFilter, materialize, read_documents, small_parts
 
 #: A unit ends at a line break, after a closing mark, or before a word that starts with a capital.
 _BREAK = re.compile(r"\n\s*|\s+(?=[A-ZÀ-ÖØ-Þ])|(?<=[.!?。！？])\s*(?=\S)")
 
 UNIT_WORDS = 8
 PASSAGE_WORDS = 30
+_WORD = re.compile(r"\S+")
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def text_units(text: str | None, unit_words: int = UNIT_WORDS) -> tuple[list[tuple[int, int, int]], list[int]]:
@@ -43,6 +51,39 @@ def text_units(text: str | None, unit_words: int = UNIT_WORDS) -> tuple[list[tup
     return units, digests
 
 
+def run_digests(words: np.ndarray, size: int) -> np.ndarray:
+    """A digest of the ``size`` words from each place on, given the hashes of all words."""
+    n = max(0, len(words) - size + 1)
+    out = np.zeros(n, np.uint64)
+    for k in range(size):
+        out = (out ^ (out >> np.uint64(29))) * _MIX + words[k : k + n]
+    return (out ^ (out >> np.uint64(32))) * _MIX
+
+
+def word_windows(text: str | None, size: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and of the grams of ``text``, and the least gram in each window of ``size`` words."""
+    words = (text or "").lower().split()
+    if len(words) < size:
+        return (np.empty(0, np.uint64),) * 3
+    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+    grams = run_digests(hashes, gram)
+    least, width, whole = grams, 1, size - gram + 1
+    while width < whole:
+        step = min(width, whole - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return hashes, grams, least
+
+
+def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` in order, with those that meet or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            start, end = out[-1][0], max(end, out.pop()[1])
+        out.append((start, end))
+    return out
+
+
 def repeated_spans(units: list[tuple[int, int, int]], repeated: set[int], least: int) -> list[tuple[int, int]]:
     """Start and end of each run of ``repeated`` units that has ``least`` words or more."""
     spans, run = [], []
@@ -60,7 +101,9 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
     """Removes repeated passages of ``passage_words`` words or more from all documents but the first.
 
     Of each unit (see ``text_units``) the occurrence in the smallest ``doc_id``, and there the
-    first, stays; the others are repeats. Runs of repeats with enough words are removed.
+    first, stays; the others are repeats. Runs of repeats with enough words are removed. So is every
+    run of ``passage_words`` words or more that occurs earlier in the same order, wherever it
+    begins and ends; case and white space don't count.
 
     Returns the columns of ``docs`` with the shortened ``text``, and ``removed``: the ``start`` and
     ``end`` of each removed span, in characters of the original text. A column named ``removed``
@@ -90,19 +133,57 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
     units = materialize(keyed.mapInPandas(list_units, "doc_id long, sig long, unit int, digest long"), "units")
     first = F.min(F.struct("doc_id", "sig", "unit")).alias("first")
     groups = units.groupBy("digest").agg(F.count("*").alias("n"), first).filter("n > 1").select("digest", "first")
-    repeats = (
-        units.join(groups, "digest")
-        .filter(F.struct("doc_id", "sig", "unit") != F.col("first"))
-        .groupBy("doc_id", "sig")
-        .agg(F.collect_set("unit").alias("repeated"))
-        .select(F.col("doc_id").alias("_rank"), F.col("sig").alias("_sig"), "repeated")
+    repeats = units.join(groups, "digest").filter(F.struct("doc_id", "sig", "unit") != F.col("first"))
+
+    # Equal windows share their least gram whatever its length; long ones seldom repeat by chance.
+    gram = passage_words // 2 + 1
+
+    def list_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in small_parts(batches):
+            found = [word_windows(t, passage_words, gram)[1:] for t in part["text"]]
+            yield pd.DataFrame({"gram": np.concatenate([g[np.isin(g, least)] for g, least in found]).view(np.int64)})
+
+    grams = keyed.select("text").mapInPandas(list_grams, "gram long")
+    common = NumberFilter(grams.groupBy("gram").count().filter("count > 1").select("gram"))
+
+    def candidates(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """First word and digest of each window that may occur elsewhere."""
+        words, _, least = word_windows(text, passage_words, gram)
+        at = np.flatnonzero(common.may_hold(least.view(np.int64)))
+        return at, run_digests(words, passage_words)[at].view(np.int64) if len(at) else np.empty(0, np.int64)
+
+    def list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in small_parts(batches):
+            found = [candidates(t) for t in part["text"]]
+            sizes = [len(at) for at, _ in found]
+            yield pd.DataFrame(
+                {
+                    "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
+                    "sig": np.repeat(part["sig"].to_numpy(), sizes),
+                    "word": np.concatenate([at for at, _ in found]).astype("int32"),
+                    "digest": np.concatenate([d for _, d in found]),
+                }
+            )
+
+    windows = keyed.mapInPandas(list_windows, "doc_id long, sig long, word int, digest long")
+    firsts = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "sig", "word")).alias("first")).select("first.*")
+    # For each document its repeated units, and the windows that it has first.
+    known = repeats.select("doc_id", "sig", "unit", F.lit(None).cast("int").alias("word")).union(
+        firsts.select("doc_id", "sig", F.lit(None).cast("int"), "word")
+    )
+    known = known.groupBy(F.col("doc_id").alias("_rank"), F.col("sig").alias("_sig")).agg(
+        F.collect_set("unit").alias("repeated"), F.collect_list("word").alias("firsts")
     )
 
     @F.pandas_udf("text string, removed array<struct<start:int,end:int>>")
-    def cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, repeated: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, own in zip(texts, repeated):
-            spans = [] if own is None else repeated_spans(text_units(text, unit_words)[0], set(own), passage_words)
+        for text, own, first in zip(texts, repeated, firsts):
+            spans = [] if own is None or not len(own) else repeated_spans(text_units(text, unit_words)[0], set(own), passage_words)
+            later = np.setdiff1d(candidates(text)[0], [] if first is None else first).astype(int)
+            if len(later):
+                words = [m.span() for m in _WORD.finditer(text)]
+                spans = joined_spans(spans + [(words[k][0], words[k + passage_words - 1][1]) for k in later])
             kept, at = [], 0
             for start, end in spans:
                 kept.append(text[at:start])
@@ -112,8 +193,8 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
 
     columns = [c for c in docs.columns if c != "removed"]
     inner = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc")
-    joined = docs.select(inner, rank.alias("_rank"), sig.alias("_sig"), "text").join(repeats, ["_rank", "_sig"], "left")
-    return joined.select("doc", cut("text", "repeated").alias("new")).select(
+    joined = docs.select(inner, rank.alias("_rank"), sig.alias("_sig"), "text").join(known, ["_rank", "_sig"], "left")
+    return joined.select("doc", cut("text", "repeated", "firsts").alias("new")).select(
         *[F.col("new.text") if c == "text" else F.col(f"doc.`{c}`").alias(c) for c in columns], "new.removed"
     )
 

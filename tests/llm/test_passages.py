@@ -1,10 +1,14 @@
+import re
+
+import numpy as np
+
 from playerlytics.llm import passages
 from tests.llm.rows import ODD_TEXTS, frame, rng, sentences
 
 
 def expected(docs, unit_words, passage_words):
-    """The same rule, by comparing the words of all units directly."""
-    seen, out = set(), {}
+    """The same rule, by comparing the words of all units and of all windows directly."""
+    seen, windows, out = set(), set(), {}
     for doc_id, text in docs:
         text = text or ""
         cuts = [m.span() for m in passages._BREAK.finditer(text)] + [(len(text), len(text))]
@@ -27,7 +31,17 @@ def expected(docs, unit_words, passage_words):
                     spans.append((run[0][0], run[-1][1]))
                 run = []
             seen.add(tuple(covered))
-        out[doc_id] = spans
+        words = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"\S+", text)]
+        for k in range(len(words) - passage_words + 1):
+            own = words[k : k + passage_words]
+            if (window := tuple(w for _, _, w in own)) in windows:
+                spans.append((own[0][0], own[-1][1]))
+            windows.add(window)
+        gone = np.zeros(2 * len(text) + 3, bool)  # odd places lie between characters
+        for a, b in spans:
+            gone[2 * a + 1 : 2 * b + 2] = True
+        edges = np.flatnonzero(gone[1:] != gone[:-1]) // 2
+        out[doc_id] = [(int(a), int(b)) for a, b in edges.reshape(-1, 2)]
     return out
 
 
@@ -54,6 +68,16 @@ def test_passages_stay_in_the_first_document(spark):
     assert sum(bool(x.removed) for x in rows.values()) > 70
 
 
+def test_passages_that_begin_and_end_inside_sentences(spark):
+    """The same made-up words without any sentence, and as parts of longer sentences."""
+    r = rng(22)
+    words = [" ".join(sentences(r, 20)).lower().replace(".", "").split() for _ in range(5)]
+    shared, own = " ".join(words[0][:55]), [" ".join(w[:20]) for w in words[1:]]
+    texts = [f"{own[0]} {shared} {own[1]}", f"{own[2]} {shared} {own[3]}", " ".join(words[0][:29]), " ".join(words[0][20:50])]
+    rows = {x.doc_id: x for x in passages.drop_repeated_passages(frame(spark, texts)).collect()}
+    assert [rows[k].text for k in range(4)] == [texts[0], f"{own[2]}  {own[3]}", texts[2], ""]
+
+
 def test_repeated_rows_missing_ids_and_empty_table(spark):
     passage = " ".join(sentences(rng(10), 8))
     out = passages.drop_repeated_passages(frame(spark, [passage] * 4, [2, None, 1, 1])).collect()
