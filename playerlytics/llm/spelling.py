@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playerlytics.llm.common import materialize
 
 #: Distinct words that a task counts before it passes them on.
-HELD_WORDS = 1 << 19
+HELD_WORDS = 1 << 18
 
 #: Latin-1 bytes of letters, A-Z as a-z, and a space for everything else.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 192 else 32 for c in range(256))
