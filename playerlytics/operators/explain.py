@@ -1,152 +1,109 @@
-"""Explanations: exact path-dependent TreeSHAP for MLlib boosted trees, and a sampling
+"""Explanations: exact path-dependent TreeSHAP for boosted trees, and a sampling
 Shapley estimate for models without trees.
 
 TreeSHAP (Lundberg, Erion and Lee 2018) is computed leaf by leaf: for a leaf reached by a
 path over unique features with cover fractions z and indicators o(x) (does x follow the
 path at that feature's splits), the leaf's contribution to feature i is
 v * (o_i - z_i) * sum_s c_s * s! (m-1-s)! / m!, where c_s are the coefficients of
-prod_{k != i} (z_k + o_k t). The trees are small and broadcast with the function; the
-rows are processed as Arrow batches with NumPy, vectorised over rows.
+prod_{k != i} (z_k + o_k t). It depends on x only through o(x), so it is worked out once for each of the
+2 ** m combinations of followed features and then looked up for each row.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql import Window
-
-
-def tree_tables(spark: SparkSession, model_path: str) -> list[dict]:
-    """Reads the node tables of a saved GBT model: one dict of arrays per tree, with its weight."""
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.impurityStats",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
-    ).toPandas()  # bounded by the model size (trees x nodes), not by the data
-    weights = spark.read.parquet(f"{model_path}/treesMetadata").toPandas()
-    wmap = {int(r.iloc[0]): float(r.iloc[2]) for _, r in weights.iterrows()}
-    trees = []
-    for tid, g in nodes.groupby("treeID"):
-        g = g.sort_values("id")
-        n = int(g["id"].max()) + 1
-        left = np.full(n, -1)
-        right = np.full(n, -1)
-        feat = np.full(n, -1)
-        thr = np.zeros(n)
-        value = np.zeros(n)
-        cover = np.zeros(n)
-        for r in g.itertuples(index=False):
-            i = int(r.id)
-            left[i], right[i] = int(r.leftChild), int(r.rightChild)
-            feat[i] = int(r.featureIndex)
-            t = r.leftCategoriesOrThreshold
-            thr[i] = float(t[0]) if t is not None and len(t) else 0.0
-            value[i] = float(r.prediction)
-            cover[i] = float(r.rawCount) if r.rawCount is not None else float(r.impurityStats[0])
-        trees.append({"left": left, "right": right, "feature": feat, "threshold": thr, "value": value, "cover": cover, "weight": wmap.get(int(tid), 1.0)})
-    return trees
-
-
-def _leaf_paths(tree: dict):
-    """Yields (leaf value, [(feature, threshold, goes_left, zero_fraction), ...]) per leaf."""
-    stack = [(0, [])]
-    while stack:
-        node, path = stack.pop()
-        if tree["left"][node] < 0:
-            yield tree["value"][node], path
-            continue
-        f, t = tree["feature"][node], tree["threshold"][node]
-        c = tree["cover"][node]
-        for child, left in ((tree["left"][node], True), (tree["right"][node], False)):
-            z = tree["cover"][child] / c if c > 0 else 0.0
-            stack.append((child, path + [(f, t, left, z)]))
-
-
-def expected_value(tree: dict) -> float:
-    return float(sum(v * np.prod([z for *_, z in p]) for v, p in _leaf_paths(tree)))
-
-
-def tree_shap(trees: list[dict], x: np.ndarray, scale: float = 2.0) -> tuple[np.ndarray, float]:
-    """Contributions (rows x features) in log-odds and the base value for a boosted model whose
-    log-odds are ``scale`` times the weighted sum of tree outputs (2 for MLlib GBT)."""
-    n, p = x.shape
-    phi = np.zeros((n, p))
-    base = 0.0
-    for tree in trees:
-        w = tree["weight"] * scale
-        base += w * expected_value(tree)
-        for v, path in _leaf_paths(tree):
-            feats: dict[int, list] = {}
-            for f, t, left, z in path:
-                follows = (x[:, f] <= t) if left else (x[:, f] > t)
-                if f in feats:
-                    feats[f][0] = feats[f][0] * z
-                    feats[f][1] = feats[f][1] & follows
-                else:
-                    feats[f] = [z, follows.copy()]
-            keys = list(feats)
-            m = len(keys)
-            if m == 0:
-                continue
-            zs = np.array([feats[k][0] for k in keys])
-            os_ = np.stack([feats[k][1].astype(float) for k in keys], axis=1)
-            coef = np.array([math.factorial(s) * math.factorial(m - 1 - s) / math.factorial(m) for s in range(m)])
-            for j, k in enumerate(keys):
-                poly = np.zeros((n, m))
-                poly[:, 0] = 1.0
-                deg = 0
-                for q in range(m):
-                    if q == j:
-                        continue
-                    nxt = np.zeros((n, m))
-                    nxt[:, : deg + 1] += poly[:, : deg + 1] * zs[q]
-                    nxt[:, 1 : deg + 2] += poly[:, : deg + 1] * os_[:, q : q + 1]
-                    poly = nxt
-                    deg += 1
-                weight = poly @ coef
-                phi[:, k] += w * v * (os_[:, j] - zs[j]) * weight
-    return phi, base
-
-
-SHAP_SCHEMA = T.StructType(
-    [
-        T.StructField("player_id", T.LongType()),
-        T.StructField("feature", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("contribution", T.DoubleType()),
-        T.StructField("base", T.DoubleType()),
-    ]
-)
-
-
-def shap_values(rows: DataFrame, trees: list[dict], names: list[str], features_col: str = "features", scale: float = 2.0) -> DataFrame:
-    """One row per (player, feature) with its value, contribution and the base value."""
-    from pyspark.ml.functions import vector_to_array
 
-    arr = rows.select("player_id", vector_to_array(F.col(features_col)).alias("_x"))
+from playerlytics.operators.boosting import BoostedTrees
+
+
+@dataclass
+class Leaves:
+    """Leaves whose paths use the same number m of features, each with the range of values that follows the path."""
 
-    def explain(batches):
-        for pdf in batches:
-            if pdf.empty:
+    features: np.ndarray  # leaves x m
+    above: np.ndarray
+    up_to: np.ndarray
+    table: np.ndarray  # leaves x 2 ** m x m: contributions for each combination of followed features
+
+
+def leaf_paths(model: BoostedTrees) -> Iterator[tuple[float, dict[int, tuple[float, float, float]]]]:
+    """The value of each leaf, and for each feature on its path the range that leads there and the share of rows in it."""
+    for feature, threshold, left, right, value, cover in model.trees("feature", "threshold", "left", "right", "value", "cover"):
+        waiting = [(0, {})]
+        while waiting:
+            node, path = waiting.pop()
+            if left[node] == node:
+                yield value[node], path
                 continue
-            x = np.vstack(pdf["_x"].to_numpy())
-            phi, base = tree_shap(trees, x, scale)
-            ids = np.repeat(pdf["player_id"].to_numpy(), len(names))
-            yield pd.DataFrame(
-                {
-                    "player_id": ids,
-                    "feature": np.tile(np.array(names, dtype=object), len(pdf)),
-                    "value": x.reshape(-1),
-                    "contribution": phi.reshape(-1),
-                    "base": np.full(len(ids), base),
-                }
-            )
-
-    return arr.mapInPandas(explain, SHAP_SCHEMA)
+            f, cut = int(feature[node]), threshold[node]
+            low, high, share = path.get(f, (-np.inf, np.inf, 1.0))
+            for child, ends in ((left[node], (low, min(high, cut))), (right[node], (max(low, cut), high))):
+                waiting.append((child, path | {f: (*ends, share * cover[child] / cover[node])}))
+
+
+def tabulate_leaves(model: BoostedTrees) -> tuple[list[Leaves], float]:
+    """The tables of all leaves, and the model's expected log-odds. Meant for trees of up to about ten levels."""
+    groups, base = defaultdict(list), 0.0
+    for value, path in leaf_paths(model):
+        base += value * np.prod([share for *_, share in path.values()])
+        groups[len(path)].append((value, path))
+    done = []
+    for m, own in groups.items():
+        if not m:
+            continue
+        low, high, z = np.array([list(path.values()) for _, path in own]).transpose(2, 0, 1)
+        follows = np.arange(1 << m)[:, None] >> np.arange(m) & 1
+        table = np.empty((len(own), 1 << m, m))
+        for i in range(m):
+            terms = np.zeros((len(own), 1 << m, m))
+            terms[..., 0] = 1
+            for k in set(range(m)) - {i}:
+                higher = terms[..., :-1] * follows[:, k, None]
+                terms *= z[:, k, None, None]
+                terms[..., 1:] += higher
+            weight = terms @ np.array([1 / (m * comb(m - 1, s)) for s in range(m)])
+            table[..., i] = np.array([v for v, _ in own])[:, None] * (follows[:, i] - z[:, i, None]) * weight
+        done.append(Leaves(np.array([list(path) for _, path in own]), low, high, table))
+    return done, float(base)
+
+
+def tree_shap(leaves: list[Leaves], x: np.ndarray) -> np.ndarray:
+    """Contributions (rows x features) to the log-odds of each row."""
+    found = np.zeros(x.shape)
+    for group in leaves:
+        places = 1 << np.arange(group.features.shape[1])
+        for features, above, up_to, table in zip(group.features, group.above, group.up_to, group.table):
+            own = x[:, features]
+            found[:, features] += table[((own > above) & (own <= up_to)) @ places]
+    return found
+
+
+def shap_values(rows: DataFrame, model: BoostedTrees, names: list[str], features_col: str = "features") -> DataFrame:
+    """One row per (player, feature) with its value, contribution and the base value."""
+    leaves, base = tabulate_leaves(model)
+    shared = rows.sparkSession.sparkContext.broadcast(leaves)
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["x"].to_numpy())
+                yield pd.DataFrame({
+                    "player_id": np.repeat(batch["player_id"].to_numpy(), len(names)),
+                    "feature": np.tile(np.array(names, dtype=object), len(batch)),
+                    "value": x.ravel(), "contribution": tree_shap(shared.value, x).ravel(), "base": base,
+                })
+
+    schema = "player_id long, feature string, value double, contribution double, base double"
+    return rows.select("player_id", vector_to_array(features_col).alias("x")).mapInPandas(explain, schema)
 
 
 def sampled_shapley(rows: DataFrame, background: DataFrame, score, inputs: list[str], samples: int = 64, seed: int = 42) -> DataFrame:

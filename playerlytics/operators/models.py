@@ -1,41 +1,35 @@
-"""Churn classifiers on MLlib: logistic regression, two boosted-tree presets, soft voting
+"""Churn classifiers: logistic regression, two settings of boosted trees, soft voting
 and stacking, with save / load of a whole scoring bundle.
 
 The 18 model features are the 14 numeric features followed by the four category codes
 (kept as plain numbers so every tree split is a threshold). ``score`` appends
-``churn_probability``; nothing leaves the executors except fitted parameters.
+``churn_probability``; nothing leaves the executors except fitted parameters and the bounded
+sample that boosted trees learn from.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Model
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlytics.functions import features as feat
+from playerlytics.operators.boosting import BoostedTrees, fit_boosted_models
 
 CODE_COLUMNS = [f"{c}_code" for c in feat.CATEGORICAL]
 VECTOR_INPUTS = feat.NUMERIC_FEATURES + CODE_COLUMNS
 FEATURE_NAMES = feat.MODEL_FEATURES  # names reported for the 18 vector slots
 KINDS = ["logistic", "boosted", "boosted_light", "voting", "stacking"]
 
-BOOSTED = dict(maxIter=200, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
-# Leaf-limited preset: depth 4 keeps every tree at or under 31 leaves (at most 16), with
-# at least 20 training rows per leaf.
-BOOSTED_LIGHT = dict(maxIter=200, maxDepth=4, minInstancesPerNode=20, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42, maxBins=255)
-
+BOOSTED = dict(maxIter=200, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureShare=0.8, seed=42)
+# Trees may be as deep as their leaves allow, with at least 20 training rows in each.
+BOOSTED_LIGHT = BOOSTED | dict(maxDepth=30, maxLeaves=31, minInstancesPerNode=20)
 
 #: Settings of each kind of model, as logged with its runs.
 LOGISTIC = dict(maxIter=1000, elasticNetParam=0.0, standardization=False, fitIntercept=True)
@@ -70,20 +64,18 @@ def fit_logistic(train: DataFrame, label: str = "is_churned") -> LogisticRegress
     return lr.fit(weighted.withColumn("label", F.col(label).cast("double")))
 
 
-def fit_boosted(train: DataFrame, label: str = "is_churned", **params) -> GBTClassificationModel:
-    p = dict(BOOSTED)
-    p.update(params)
-    return GBTClassifier(featuresCol="features", labelCol="label", **p).fit(train.withColumn("label", F.col(label).cast("double")))
+def fit_boosted(train: DataFrame, label: str = "is_churned", **params) -> BoostedTrees:
+    return fit_boosted_models(train, [BOOSTED | params], label)[0]
 
 
-def fit_boosted_light(train: DataFrame, label: str = "is_churned", **params) -> GBTClassificationModel:
-    p = dict(BOOSTED_LIGHT)
-    p.update(params)
-    return GBTClassifier(featuresCol="features", labelCol="label", **p).fit(train.withColumn("label", F.col(label).cast("double")))
+def fit_boosted_light(train: DataFrame, label: str = "is_churned", **params) -> BoostedTrees:
+    return fit_boosted_models(train, [BOOSTED_LIGHT | params], label)[0]
 
 
-def probability(model: Model, df: DataFrame, out: str, features: str = "features") -> DataFrame:
-    """Appends the positive-class probability of an MLlib classifier as column ``out``."""
+def probability(model: Model | BoostedTrees, df: DataFrame, out: str, features: str = "features") -> DataFrame:
+    """Appends the positive-class probability of a classifier as column ``out``."""
+    if isinstance(model, BoostedTrees):
+        return model.score(df, out, features)
     m = model.copy()
     m.setFeaturesCol(features)
     tag = out
@@ -94,7 +86,7 @@ def probability(model: Model, df: DataFrame, out: str, features: str = "features
 
 @dataclass
 class ChurnModel:
-    """A scoring bundle: one or more fitted MLlib models combined by ``kind``."""
+    """A scoring bundle: one or more fitted models combined by ``kind``."""
 
     kind: str
     parts: dict = field(default_factory=dict)
@@ -119,15 +111,18 @@ class ChurnModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         for name, m in self.parts.items():
-            m.write().overwrite().save(f"{path}/{name}")
+            if isinstance(m, BoostedTrees):
+                m.save(spark, f"{path}/{name}")
+            else:
+                m.write().overwrite().save(f"{path}/{name}")
         manifest = {"kind": self.kind, "parts": {k: type(v).__name__ for k, v in self.parts.items()}, "feature_names": self.feature_names}
         spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").text(f"{path}/manifest")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ChurnModel":
         manifest = json.loads(spark.read.text(f"{path}/manifest").first()[0])
-        loaders = {"GBTClassificationModel": GBTClassificationModel, "LogisticRegressionModel": LogisticRegressionModel}
-        parts = {k: loaders[t].load(f"{path}/{k}") for k, t in manifest["parts"].items()}
+        loaders = {"BoostedTrees": lambda p: BoostedTrees.load(spark, p), "LogisticRegressionModel": LogisticRegressionModel.load}
+        parts = {k: loaders[t](f"{path}/{k}") for k, t in manifest["parts"].items()}
         return ChurnModel(manifest["kind"], parts, manifest["feature_names"])
 
 
@@ -150,41 +145,38 @@ def fit_kind(kind: str, train: DataFrame, label: str = "is_churned", base: dict
 
 def fit_stacking(train: DataFrame, label: str = "is_churned", base: dict | None = None, folds: int = 5, seed: int = 42, key: str = "player_id") -> ChurnModel:
     """Logistic meta-model on 5-fold out-of-fold probabilities of the two boosted presets;
-    the bases are then refitted on all training rows (or reused from ``base``)."""
+    the bases are fitted on all training rows beside them (or reused from ``base``)."""
     from playerlytics.operators.preprocess import _seeded_hash
     from playerlytics.operators.ordered import running_totals
 
     keyed = train.select(key, label, F.struct(_seeded_hash(seed + 1, key).alias("h"), F.col(key).alias("k")).alias("_o"), F.lit(1).alias("_one"))
     ranked = running_totals(keyed, [label], "_o", ["_one"]).select(key, (F.col("cum__one") % folds).alias("fold"))
     with_fold = train.join(ranked, key).cache()
-
-    def fit(k_fit):
-        k, fit_one = k_fit
-        return fit_one(with_fold.filter(F.col("fold") != k), label)
-
-    # The fits don't depend on each other, and each is a long row of short jobs.
-    with ThreadPoolExecutor(max_workers=2 * folds) as pool:
-        fitted = list(pool.map(fit, [(k, f) for k in range(folds) for f in (fit_boosted, fit_boosted_light)]))
+    base = dict(base or {})
+    presets = {"boosted": BOOSTED, "boosted_light": BOOSTED_LIGHT}
+    missing = [name for name in presets if name not in base]
+    settings = [p | {"fold": k} for k in range(folds) for p in presets.values()] + [presets[name] for name in missing]
+    fitted = fit_boosted_models(with_fold, settings, label, "fold", key)
+    base |= dict(zip(missing, fitted[2 * folds :]))
     oof = None
     for k in range(folds):
         held = with_fold.filter(F.col("fold") == k)
         part = probability(fitted[2 * k + 1], probability(fitted[2 * k], held, "p_boosted"), "p_light").select(key, label, "p_boosted", "p_light")
         oof = part if oof is None else oof.unionByName(part)
+    oof = oof.checkpoint()
     meta_in = VectorAssembler(inputCols=["p_boosted", "p_light"], outputCol="_meta").transform(oof)
     meta = LogisticRegression(featuresCol="_meta", labelCol="label", maxIter=1000, regParam=1.0 / max(meta_in.count(), 1)).fit(
         meta_in.withColumn("label", F.col(label).cast("double"))
     )
-    base = dict(base or {})
-    parts = {"boosted": base.get("boosted") or fit_boosted(train, label), "boosted_light": base.get("boosted_light") or fit_boosted_light(train, label), "meta": meta}
     with_fold.unpersist()
-    return ChurnModel("stacking", parts)
+    return ChurnModel("stacking", {"boosted": base["boosted"], "boosted_light": base["boosted_light"], "meta": meta})
 
 
 def feature_importance(model: ChurnModel, top_k: int = 20) -> list[tuple[str, float]]:
     """Tree importances (normalised to sum 1), else absolute coefficients; best first."""
     names = model.feature_names
     if model.kind in ("boosted", "boosted_light"):
-        imp = model.parts[model.kind].featureImportances.toArray()
+        imp = model.parts[model.kind].importances(len(names))
     elif model.kind == "logistic":
         imp = [abs(c) for c in model.parts["logistic"].coefficients.toArray()]
     else:

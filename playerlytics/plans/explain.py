@@ -15,14 +15,21 @@ from playerlytics.plans import models as pm
 from playerlytics.plans.inputs import current_players
 
 
-def _boosted_trees(spark: SparkSession, sf_dir: str):
-    pm.trained(spark, sf_dir, "boosted")
-    return xp.tree_tables(spark, f"{pm.input_run(spark, sf_dir)}/boosted/boosted")
+def shap_values(spark: SparkSession, sf_dir: str) -> DataFrame:
+    model = pm.trained(spark, sf_dir, "boosted")
+    return xp.shap_values(pm.run_data(spark, sf_dir, pm.input_run(spark, sf_dir)), model.parts["boosted"], md.FEATURE_NAMES)
 
 
-def shap_values(spark: SparkSession, sf_dir: str) -> DataFrame:
-    trees = _boosted_trees(spark, sf_dir)
-    return xp.shap_values(pm.model_data(spark, sf_dir), trees, md.FEATURE_NAMES)
+def player_risk_factors(spark: SparkSession, sf_dir: str, top: int = 5) -> DataFrame:
+    """For each player the features that raise their own churn risk most: at most ``top``, strongest first."""
+    order = F.array_position(F.array(*[F.lit(c) for c in md.FEATURE_NAMES]), F.col("feature"))
+    description = F.concat(F.translate("feature", "_", " "), F.lit(" raises this player's churn risk"))
+    factor = F.struct(
+        (-F.col("contribution")).alias("rank"), order.alias("order"),
+        F.struct("feature", F.round("contribution", 4).alias("impact"), description.alias("description")).alias("factor"),
+    )
+    found = shap_values(spark, sf_dir).groupBy("player_id").agg(F.collect_list(F.when(F.col("contribution") > 0, factor)).alias("all"))
+    return found.select("player_id", F.transform(F.slice(F.array_sort("all"), 1, top), lambda x: x["factor"]).alias("factors"))
 
 
 def shap_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,10 +40,9 @@ def shap_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def explain_riskiest(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = pm.trained(spark, sf_dir, "boosted")
-    scored = model.score(pm.model_data(spark, sf_dir))
+    scored = model.score(pm.run_data(spark, sf_dir, pm.input_run(spark, sf_dir)))
     top = scored.orderBy(F.desc("churn_probability"), F.asc("player_id")).limit(1)
-    trees = _boosted_trees(spark, sf_dir)
-    rows = xp.shap_values(top, trees, md.FEATURE_NAMES)
+    rows = xp.shap_values(top, model.parts["boosted"], md.FEATURE_NAMES)
     order = F.array_position(F.array(*[F.lit(c) for c in md.FEATURE_NAMES]), F.col("feature"))
     w = Window.partitionBy("player_id").orderBy(F.desc(F.abs("contribution")), order)
     ranked = rows.withColumn("rank", F.row_number().over(w).cast("int"))

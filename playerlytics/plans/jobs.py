@@ -6,9 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playerlytics.functions import features as feat
@@ -20,6 +19,7 @@ from playerlytics.operators import models as md
 from playerlytics.operators import players as pl
 from playerlytics.operators import preprocess as pp
 from playerlytics.operators import segments as sg
+from playerlytics.operators.boosting import fit_boosted_models, score_with_each
 from playerlytics.plans import models as pm
 from playerlytics.plans import registry
 from playerlytics.plans.inputs import current_players, raw_players
@@ -167,41 +167,25 @@ def draw_trials(n: int, seed: int = 42, light: bool = False) -> list[dict]:
             "maxDepth": rng.randint(3, 10),
             "stepSize": 10 ** rng.uniform(-2, -0.5228787),
             "subsamplingRate": rng.uniform(0.6, 1.0),
-            "featureSubsetStrategy": f"{rng.uniform(0.6, 1.0):.4f}",
+            "featureShare": rng.uniform(0.6, 1.0),
         }
         if light:
-            # A tree of depth d has at most 2 ** d leaves.
-            p["leaves"] = rng.randint(20, 150)
-            p["maxDepth"] = p["leaves"].bit_length() - 1
-            p["minInstancesPerNode"] = rng.randint(5, 100)
+            p |= {"maxLeaves": rng.randint(20, 150), "minInstancesPerNode": rng.randint(5, 100)}
         out.append(p)
     return out
 
 
-def tune_boosted(spark: SparkSession, sf_dir: str, trials: int = 50, parallelism: int = 8, light: bool = False) -> DataFrame:
-    """Random search: each trial fits on train and scores validation; trials run as concurrent
-    Spark jobs. One row per trial with its settings and exact validation AUC."""
-    data = pm.run_data(spark, sf_dir, pm.input_run(spark, sf_dir)).select("split", "player_id", "is_churned", "features")
-    train = data.filter(F.col("split") == "train").cache()
-    val = data.filter(F.col("split") == "validation").cache()
+def tune_boosted(spark: SparkSession, sf_dir: str, trials: int = 50, light: bool = False) -> DataFrame:
+    """Random search: all trials are fitted on the training split side by side, and score the validation split in
+    one pass. One row per trial with its settings and exact validation AUC."""
+    data = pm.run_data(spark, sf_dir, pm.input_run(spark, sf_dir))
     settings = draw_trials(trials, light=light)
-
-    def run(i_p):
-        i, p = i_p
-        m = md.fit_boosted(train, seed=42, **{k: v for k, v in p.items() if k != "leaves"})
-        s = md.probability(m, val, "churn_probability")
-        auc = ev.roc_auc(s).first()["auc"]
-        return (i + 1, {k: str(v) for k, v in p.items()}, float(auc))
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        rows = list(pool.map(run, enumerate(settings)))
-    train.unpersist()
-    val.unpersist()
-    df = spark.createDataFrame(rows, "trial int, params map<string,string>, val_auc double")
-    from pyspark.sql import Window
-
-    best = Window.orderBy(F.desc("val_auc"), "trial")
-    return df.withColumn("is_best", F.row_number().over(best) == 1).orderBy("trial")
+    models = fit_boosted_models(data.filter(F.col("split") == "train"), settings)
+    scored = score_with_each(models, data.filter(F.col("split") == "validation"), "is_churned").checkpoint()
+    aucs = ev.roc_auc(scored, group=["model"]).select((F.col("model") + 1).alias("trial"), F.col("auc").alias("val_auc"))
+    params = spark.createDataFrame([(i, {k: str(v) for k, v in p.items()}) for i, p in enumerate(settings, 1)], "trial int, params map<string,string>")
+    best = Window.orderBy(F.desc_nulls_last("val_auc"), "trial")  # one row per trial
+    return params.join(aucs, "trial", "left").select("trial", "params", "val_auc", (F.row_number().over(best) == 1).alias("is_best")).orderBy("trial")
 
 
 def activity_model_data(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -222,7 +206,7 @@ def train_activity_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     train = data.filter(F.col("split") == "train").select("player_id", "is_churned", "features").cache()
     model = md.fit_boosted(train)
     train.unpersist()
-    model.write().overwrite().save(f"{pm.models_root(spark, sf_dir)}/activity_boosted")
+    model.save(spark, f"{pm.models_root(spark, sf_dir)}/activity_boosted")
     return md.probability(model, data.filter(F.col("split") == "test"), "churn_probability").select("player_id", "churn_probability")
 
 
@@ -241,7 +225,7 @@ def drift_gated_retrain(spark: SparkSession, sf_dir: str, trials: int = 20, retr
     if retrain:
         trials_df = tune_boosted(spark, sf_dir, trials)
         best = trials_df.filter("is_best").first()["params"]
-        params = {k: (int(v) if k in ("maxIter", "maxDepth") else float(v) if k != "featureSubsetStrategy" else v) for k, v in best.items() if k not in ("leaves",)}
+        params = {k: json.loads(v) for k, v in best.items()}
         run = pm.new_run(spark, sf_dir)
         data = pm.run_data(spark, sf_dir, run)
         new = md.ChurnModel("boosted", {"boosted": md.fit_boosted(data.filter(F.col("split").isin("train", "validation")), **params)})

@@ -2,10 +2,12 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from playerlytics.functions import distributions as dist
 from playerlytics.operators import explain as xp
+from playerlytics.operators.boosting import BoostedTrees
 
 
 def test_tail_functions_match_table_values():
@@ -43,38 +45,36 @@ def test_exact_ks_matches_permutations(a, b):
     assert dist.ks_exact_two_sided(len(a), len(b), d) == pytest.approx(p, abs=1e-9)
 
 
-def _toy_tree():
-    # A made-up depth-2 regression tree over 3 features: node ids 0..6, leaves 3..6.
-    return {
-        "left": np.array([1, 3, 5, -1, -1, -1, -1]),
-        "right": np.array([2, 4, 6, -1, -1, -1, -1]),
-        "feature": np.array([0, 1, 1, -1, -1, -1, -1]),
-        "threshold": np.array([0.5, 0.5, 1.5, 0, 0, 0, 0]),
-        "value": np.array([0, 0, 0, 1.0, 3.0, -2.0, 5.0]),
-        "cover": np.array([10.0, 6.0, 4.0, 2.0, 4.0, 3.0, 1.0]),
-        "weight": 0.5,
-    }
+def toy_model():
+    """Two made-up trees over 4 features; the first splits twice on feature 0, and feature 2 is never used."""
+    columns = ["tree", "node", "feature", "threshold", "left", "right", "value", "cover"]
+    rows = [
+        (0, 0, 0, 0.5, 1, 2, 0.0, 100), (0, 1, 1, 0.3, 3, 4, 0.0, 60), (0, 2, 0, 0.8, 5, 6, 0.0, 40),
+        (0, 3, 0, 0.0, 3, 3, 1.0, 25), (0, 4, 0, 0.0, 4, 4, -2.0, 35), (0, 5, 0, 0.0, 5, 5, 0.5, 10), (0, 6, 0, 0.0, 6, 6, 3.0, 30),
+        (1, 0, 3, 1.0, 1, 2, 0.0, 100), (1, 1, 0, 0.0, 1, 1, 0.25, 70), (1, 2, 0, 0.0, 2, 2, -1.0, 30),
+    ]
+    return BoostedTrees(pd.DataFrame(rows, columns=columns))
 
 
-def _cond_expect(tree, x, known):
-    def go(node):
-        if tree["left"][node] < 0:
-            return tree["value"][node]
-        f = tree["feature"][node]
-        l, r = tree["left"][node], tree["right"][node]
-        if f in known:
-            return go(l) if x[f] <= tree["threshold"][node] else go(r)
-        c = tree["cover"][node]
-        return (tree["cover"][l] * go(l) + tree["cover"][r] * go(r)) / c
+def expected_odds(model, x, known):
+    """Expected log-odds if only the features in ``known`` are given."""
 
-    return go(0)
+    def go(tree, node):
+        own = tree[node]
+        if own.left == node:
+            return own.value
+        if own.feature in known:
+            return go(tree, own.left if x[own.feature] <= own.threshold else own.right)
+        return sum(tree[k].cover * go(tree, k) for k in (own.left, own.right)) / own.cover
+
+    return sum(go(list(own.itertuples()), 0) for _, own in model.nodes.groupby("tree"))
 
 
 def test_tree_shap_equals_brute_force_shapley():
-    tree = _toy_tree()
-    x = np.array([[0.2, 1.0, 7.0], [0.9, 0.1, -1.0], [0.9, 3.0, 0.0]])
-    phi, base = xp.tree_shap([tree], x, scale=2.0)
-    p = x.shape[1]
+    model = toy_model()
+    x = np.array([[0.2, 1.0, 7.0, 0.0], [0.9, 0.1, -1.0, 2.0], [0.7, 3.0, 0.0, 1.0], [0.5, 0.3, 0.0, 1.5]])
+    leaves, base = xp.tabulate_leaves(model)
+    phi, p = xp.tree_shap(leaves, x), x.shape[1]
     for r in range(len(x)):
         for i in range(p):
             others = [j for j in range(p) if j != i]
@@ -82,8 +82,8 @@ def test_tree_shap_equals_brute_force_shapley():
             for k in range(len(others) + 1):
                 for s in itertools.combinations(others, k):
                     w = math.factorial(k) * math.factorial(p - k - 1) / math.factorial(p)
-                    total += w * (_cond_expect(tree, x[r], set(s) | {i}) - _cond_expect(tree, x[r], set(s)))
-            assert phi[r, i] == pytest.approx(2.0 * 0.5 * total, abs=1e-12)
-        full = 2.0 * 0.5 * _cond_expect(tree, x[r], set(range(p)))
-        assert base + phi[r].sum() == pytest.approx(full, abs=1e-12)
-    assert np.all(phi[:, 2] == 0.0)  # feature 2 is never split on
+                    total += w * (expected_odds(model, x[r], {*s, i}) - expected_odds(model, x[r], set(s)))
+            assert phi[r, i] == pytest.approx(total, abs=1e-12)
+        assert base + phi[r].sum() == pytest.approx(expected_odds(model, x[r], set(range(p))), abs=1e-12)
+        assert model.log_odds(x)[r] == pytest.approx(expected_odds(model, x[r], set(range(p))), abs=1e-12)
+    assert np.all(phi[:, 2] == 0.0)
