@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from playerlytics.functions import features as feat
 from playerlytics.operators import explain as xp
 from playerlytics.operators import models as md
-from playerlytics.operators import preprocess as pp
 from playerlytics.plans import models as pm
 from playerlytics.plans.inputs import current_players
 
@@ -68,7 +67,7 @@ def shap_agnostic(spark: SparkSession, sf_dir: str, sample: int = 200, draws: in
 
 
 def risk_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    top = md.feature_importance(pm.serving_model(spark, sf_dir), 5)
+    top = md.feature_importance(pm.service(spark, sf_dir).model, 5)
     entries = [
         F.struct(F.lit(name).alias("feature"), F.round(F.lit(imp), 4).alias("impact"), F.lit(f"{name.replace('_', ' ')} is among the strongest churn signals").alias("description"))
         for name, imp in top
@@ -90,23 +89,13 @@ DEFAULT_SCENARIOS = [
 ]
 
 
-def _serving_scorer(spark: SparkSession, sf_dir: str):
-    model = pm.serving_model(spark, sf_dir)
-    store = pm.feature_store(spark, sf_dir)
-
-    def score(players: DataFrame) -> DataFrame:
-        return model.score(md.assemble(pp.serving_features(players, store)))
-
-    return score
-
-
 def what_if(spark: SparkSession, sf_dir: str, scenarios: DataFrame | None = None) -> DataFrame:
     """Rescores every player under each scenario in one scoring pass (players x scenarios rows)."""
     if scenarios is None:
         scenarios = spark.createDataFrame(DEFAULT_SCENARIOS, "scenario string, column string, value double")
     wide = scenarios.groupBy("scenario").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(f"_o_{c}") for c in RAW_INPUTS])
     players = current_players(spark, sf_dir)
-    score = _serving_scorer(spark, sf_dir)
+    score = pm.service(spark, sf_dir).score
     base = score(players).select("player_id", F.col("churn_probability").alias("base_probability"))
     # the scenario table is small (a handful of rows) and joined to every player
     crossed = players.join(F.broadcast(wide), F.lit(True))
@@ -129,7 +118,7 @@ SWEEP_GRIDS = {
 
 def feature_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     players = current_players(spark, sf_dir)
-    score = _serving_scorer(spark, sf_dir)
+    score = pm.service(spark, sf_dir).score
     grid = F.array(*[
         F.struct(F.lit(f).alias("feature"), (F.lit(lo) + (F.lit(hi) - F.lit(lo)) * F.lit(i) / F.lit(n - 1)).alias("value"))
         for f, (lo, hi, n) in SWEEP_GRIDS.items() for i in range(n)
@@ -154,6 +143,6 @@ def median_sweep(spark: SparkSession, sf_dir: str, points: int = 50) -> DataFram
         "value", F.col("p5") + (F.col("p95") - F.col("p5")) * F.col("point") / F.lit(points - 1)
     )
     rows = sweep.crossJoin(F.broadcast(base_row)).withColumns({n: F.when(F.col("feature") == n, F.col("value")).otherwise(F.col(n)) for n in names})
-    model = pm.serving_model(spark, sf_dir)
+    model = pm.service(spark, sf_dir).model
     scored = model.score(md.assemble(rows, names))
     return scored.select("feature", F.col("point").cast("int"), "value", "churn_probability").orderBy("feature", "point")

@@ -80,15 +80,14 @@ def segment_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None
 
 
 def score_players(spark: SparkSession, sf_dir: str, requests: DataFrame, predicted_at=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Scores scoring requests with the saved model and stored statistics. Returns
+    """Scores scoring requests with the deployed model and its statistics. Returns
     (scored rows, quarantined rows with failed rules). Features never use batch statistics,
     so one player scores the same alone or in a batch. ``keep`` names more input columns to return."""
     checked = pl.validate_inference(requests)
     quarantine = checked.filter(~F.col("valid")).drop("valid")
     ok = checked.filter(F.col("valid")).drop("valid", "failed_rules")
-    model = pm.serving_model(spark, sf_dir)
-    store = pm.feature_store(spark, sf_dir)
-    scored = model.score(md.assemble(pp.serving_features(ok, store)))
+    service = pm.service(spark, sf_dir)
+    scored = service.score(ok)
     p = F.col("churn_probability")
     out = scored.select(
         "player_id",
@@ -96,7 +95,7 @@ def score_players(spark: SparkSession, sf_dir: str, requests: DataFrame, predict
         F.round(p, 4).alias("churn_probability"),
         (p >= 0.5).alias("is_churn_predicted"),
         risk_band(p).alias("risk_level"),
-    ).withColumn("actions", playbook_actions("risk_level")).withColumn("model_version", F.lit(f"churn-{model.kind}"))
+    ).withColumn("actions", playbook_actions("risk_level")).withColumn("model_version", F.lit(f"churn-{service.model.kind}"))
     out = out.withColumn("predicted_at", F.lit(predicted_at) if predicted_at is not None else F.current_timestamp())
     return out, quarantine
 
@@ -124,39 +123,57 @@ def batch_score_players(spark: SparkSession, sf_dir: str, out_dir: str | None =
 
 
 def challenge(spark: SparkSession, sf_dir: str, challenger: md.ChurnModel, params: dict, test: DataFrame, run: str, margin: float, trigger: str):
-    """Scores the deployed model and ``challenger`` on the same rows, and deploys and registers the
-    challenger unless its AUC is more than ``margin`` lower. Logs a run with both AUCs."""
-    champion = pm.deployed_model(spark, sf_dir)
-    scored = challenger.score(test).select(F.lit("challenger").alias("model"), "is_churned", "churn_probability")
+    """Scores the deployed model and ``challenger`` on the same rows, each with its own statistics, and deploys and
+    registers the challenger unless its AUC is more than ``margin`` lower. Logs a run with both AUCs."""
+    champion, path = pm.deployed(spark, sf_dir), f"{run}/challenger"
+    challenger.save(spark, path)
+    scored = pm.run_service(spark, path, run).score(test).select(F.lit("challenger").alias("model"), "is_churned", "churn_probability")
     if champion is not None:
         scored = scored.unionByName(champion.score(test).select(F.lit("champion").alias("model"), "is_churned", "churn_probability"))
     scored = scored.cache()
     aucs = {r["model"]: r["auc"] for r in ev.roc_auc(scored, group=["model"]).collect()}
     old, new = aucs.get("champion"), aucs["challenger"]
     wins = old is None or new >= old - margin
-    path = f"{run}/challenger"
-    challenger.save(spark, path)
     metrics = ev.classification_metrics(scored.filter(F.col("model") == "challenger")).first()
     scored.unpersist()
     if wins:
-        pm.deploy(spark, sf_dir, path)
+        pm.deploy(spark, sf_dir, path, run)
         registry.register_saved(spark, sf_dir, challenger.kind, new, metrics["f1"], metrics["accuracy"])
-    registry.log_run(spark, sf_dir, challenger.kind, params, {"test_auc_roc": new, "champion_test_auc_roc": old}, path, trigger)
+    registry.log_run(spark, sf_dir, challenger.kind, params, {"test_auc_roc": new, "champion_test_auc_roc": old}, path, trigger, wins)
     return old, new, wins
 
 
+def train_challenger(spark: SparkSession, sf_dir: str, seed: int, margin: float):
+    """Trains a boosted model on the players as they are now and lets it challenge the deployed one."""
+    run, params = pm.new_run(spark, sf_dir), md.BOOSTED | {"seed": seed}
+    data = pm.run_data(spark, sf_dir, run)
+    challenger = md.ChurnModel("boosted", {"boosted": md.fit_boosted(data.filter(F.col("split") == "train"), **params)})
+    return challenge(spark, sf_dir, challenger, params, data.filter(F.col("split") == "test"), run, margin, "challenger")
+
+
 def champion_challenger(spark: SparkSession, sf_dir: str, challenger_seed: int = 7, margin: float = 0.01) -> DataFrame:
     """Trains a challenger and deploys it unless its AUC on the test split is more than ``margin``
     below that of the deployed model."""
-    run, params = pm.new_run(spark, sf_dir), md.BOOSTED | {"seed": challenger_seed}
-    data = pm.run_data(spark, sf_dir, run)
-    train = data.filter(F.col("split") == "train").cache()
-    challenger = md.ChurnModel("boosted", {"boosted": md.fit_boosted(train, **params)})
-    train.unpersist()
-    result = challenge(spark, sf_dir, challenger, params, data.filter(F.col("split") == "test"), run, margin, "challenger")
+    result = train_challenger(spark, sf_dir, challenger_seed, margin)
     return spark.createDataFrame([result], "champion_auc double, challenger_auc double, deploy boolean")
 
 
+def deploy_model(spark: SparkSession, sf_dir: str, seed: int = 7, margin: float = 0.01) -> DataFrame:
+    """Lets a newly trained model challenge the deployed one, as ``champion_challenger`` does, and shows each
+    current player's churn probability and risk with the model in service before and after."""
+    before = pm.deployed(spark, sf_dir)
+    *_, wins = train_challenger(spark, sf_dir, seed, margin)
+    players = current_players(spark, sf_dir)
+
+    def scores(service: pm.Service | None, prefix: str) -> DataFrame:
+        p = F.col("churn_probability")
+        scored = players.withColumn("churn_probability", F.lit(None).cast("double")) if service is None else service.score(players)
+        return scored.select("player_id", F.round(p, 4).alias(f"{prefix}_probability"), F.when(p.isNotNull(), risk_band(p)).alias(f"{prefix}_risk"))
+
+    found = scores(before, "old").join(scores(pm.deployed(spark, sf_dir), "new"), "player_id")
+    return found.select("player_id", "old_probability", "new_probability", "old_risk", "new_risk", F.lit(wins).alias("deployed"))
+
+
 def draw_trials(n: int, seed: int = 42, light: bool = False) -> list[dict]:
     """Random settings from the search space (a seeded draw per trial)."""
     rng = random.Random(seed)

@@ -1,15 +1,17 @@
 """Model jobs: training, comparison, the deployed model and the jobs that use it.
 
-A training run keeps its data, with the split, and its models in one folder. Queries about one
-model share the run of the current player file, which is named by the file's version; a
-training job starts a run of its own. Deploying a model writes a new version of a small
-table that names its folder, and scoring jobs load the model named there.
+A training run keeps its data, with the split and the data's statistics, and its models in one folder.
+Queries about one model share the run of the current player file, which is named by the file's
+version; a training job starts a run of its own. Deploying a model writes a new version of a small
+table that names the model and the statistics of its run, and scoring jobs load what is named there. So both
+change in one step, and new data change no score before a new model is deployed.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,15 +59,10 @@ def new_run(spark: SparkSession, sf_dir: str) -> str:
 def run_data(spark: SparkSession, sf_dir: str, run: str) -> DataFrame:
     """The data of a training run: assembled and split once, then read by all its fits and scores."""
     stored = read_current(spark, f"{run}/data")
-    return stored if stored is not None else replace_table(model_data(spark, sf_dir), f"{run}/data")
-
-
-def feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored training statistics and vocabularies, built if there are none yet."""
-    from playerlytics.plans.jobs import build_feature_store, feature_store_root
-
-    stored = read_current(spark, f"{feature_store_root(spark, sf_dir)}/statistics")
-    return stored if stored is not None else build_feature_store(spark, sf_dir)
+    if stored is None:
+        replace_table(pp.store_statistics(pl.player_features(current_players(spark, sf_dir))), f"{run}/statistics")
+        stored = replace_table(model_data(spark, sf_dir), f"{run}/data")
+    return stored
 
 
 def trained(spark: SparkSession, sf_dir: str, kind: str, run: str | None = None) -> md.ChurnModel:
@@ -147,26 +144,44 @@ def compare_models(spark: SparkSession, sf_dir: str, run: str, kinds: list[str]
     ).orderBy(order, "split")
 
 
-def deployed_model(spark: SparkSession, sf_dir: str) -> md.ChurnModel | None:
-    """The model that scoring jobs use, or None if none was deployed."""
-    deployed = read_current(spark, f"{models_root(spark, sf_dir)}/deployed")
-    return None if deployed is None else md.ChurnModel.load(spark, deployed.first()["path"])
+@dataclass
+class Service:
+    """What scoring needs: a model, and the feature statistics and vocabularies of the data that it learnt from."""
+
+    model: md.ChurnModel
+    statistics: DataFrame
+
+    def score(self, players: DataFrame) -> DataFrame:
+        """Appends ``churn_probability`` to players with their raw attributes."""
+        return self.model.score(md.assemble(pp.serving_features(players.drop("features"), self.statistics)))
 
 
-def deploy(spark: SparkSession, sf_dir: str, path: str) -> None:
-    """Makes the model saved at ``path`` the one that scoring jobs use from now on."""
-    replace_table(spark.createDataFrame([(path,)], "path string"), f"{models_root(spark, sf_dir)}/deployed")
+def run_service(spark: SparkSession, path: str, run: str) -> Service:
+    """The model saved at ``path``, with the statistics of its training run."""
+    return Service(md.ChurnModel.load(spark, path), read_current(spark, f"{run}/statistics"))
 
 
-def serving_model(spark: SparkSession, sf_dir: str) -> md.ChurnModel:
-    """The deployed model. If there is none, models are trained and the best is deployed first."""
-    model = deployed_model(spark, sf_dir)
-    if model is None:
+def deployed(spark: SparkSession, sf_dir: str) -> Service | None:
+    """What scoring jobs use, or None if nothing was deployed."""
+    named = read_current(spark, f"{models_root(spark, sf_dir)}/deployed")
+    return None if named is None else run_service(spark, *named.select("path", "run").first())
+
+
+def deploy(spark: SparkSession, sf_dir: str, path: str, run: str) -> None:
+    """Makes scoring jobs use the model saved at ``path`` and the statistics of its ``run`` from now on."""
+    replace_table(spark.createDataFrame([(path, run)], "path string, run string"), f"{models_root(spark, sf_dir)}/deployed")
+
+
+def service(spark: SparkSession, sf_dir: str) -> Service:
+    """What is deployed. If nothing is, models are trained and the best is deployed first."""
+    found = deployed(spark, sf_dir)
+    if found is None:
         run = input_run(spark, sf_dir)
         best = compare_models(spark, sf_dir, run).filter("is_best").first()["model"]
-        model = trained(spark, sf_dir, best, run)
-        deploy(spark, sf_dir, f"{run}/{best}")
-    return model
+        trained(spark, sf_dir, best, run)
+        deploy(spark, sf_dir, f"{run}/{best}", run)
+        found = deployed(spark, sf_dir)
+    return found
 
 
 def train_churn_models(spark: SparkSession, sf_dir: str, max_repeat_share: float = 0.05) -> DataFrame:
@@ -180,7 +195,7 @@ def train_churn_models(spark: SparkSession, sf_dir: str, max_repeat_share: float
     report = replace_table(compare_models(spark, sf_dir, run), f"{dataset_root(spark, sf_dir)}/model_comparison")
     best = report.filter("is_best").filter(F.col("split") == "test").first()
     trained(spark, sf_dir, best["model"], run)
-    deploy(spark, sf_dir, f"{run}/{best['model']}")
+    deploy(spark, sf_dir, f"{run}/{best['model']}", run)
     registry.log_comparison(spark, sf_dir, report, run)
     registry.register_saved(spark, sf_dir, best["model"], best["auc_roc"], best["f1"], best["accuracy"])
     order = F.array_position(F.array(*[F.lit(k) for k in COMPARED]), F.col("model"))
@@ -188,7 +203,7 @@ def train_churn_models(spark: SparkSession, sf_dir: str, max_repeat_share: float
 
 
 def feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    rows = md.feature_importance(serving_model(spark, sf_dir), 20)
+    rows = md.feature_importance(service(spark, sf_dir).model, 20)
     df = spark.createDataFrame(rows, "feature string, importance double")
     from pyspark.sql import Window
 

@@ -77,8 +77,8 @@ def register_saved(spark: SparkSession, sf_dir: str, kind: str, auc: float, f1:
     return register_model(spark, sf_dir, entry, activate=True)
 
 
-def log_run(spark: SparkSession, sf_dir: str, kind: str, params: dict, metrics: dict, artifact: str, trigger: str = "manual") -> None:
-    """Appends a finished run of one model to the run history."""
+def log_run(spark: SparkSession, sf_dir: str, kind: str, params: dict, metrics: dict, artifact: str, trigger: str = "manual", deployed: bool | None = None) -> None:
+    """Appends a finished run of one model to the run history, with whether it was deployed if that was decided."""
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     values = {
         "run_id": uuid.uuid4().hex,
@@ -86,7 +86,7 @@ def log_run(spark: SparkSession, sf_dir: str, kind: str, params: dict, metrics:
         "model_type": kind,
         "params": {k: str(v) for k, v in params.items()},
         "metrics": {k: float(v) for k, v in metrics.items() if v is not None},
-        "tags": {"trigger": trigger},
+        "tags": {"trigger": trigger} | ({} if deployed is None else {"deployed": str(deployed).lower()}),
         "feature_names": list(FEATURE_NAMES),
         "artifact_uri": artifact,
         "start_time": now,

@@ -12,7 +12,7 @@ from playerlytics.sources.sinks import read_current
 @pytest.fixture
 def small_models(monkeypatch):
     for settings in (md.BOOSTED, md.BOOSTED_LIGHT):
-        monkeypatch.setitem(settings, "maxIter", 3)
+        monkeypatch.setitem(settings, "maxIter", 20)
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def test_a_deployed_model_is_the_one_that_scores(spark, data_dir, small_models):
     assert len(report) == 8 and len({r["model"] for r in report if r["is_best"]}) == 1
     best = next(r["model"] for r in report if r["is_best"])
     first = {r["player_id"]: r["churn_probability"] for r in jobs.batch_score_players(spark, data_dir).collect()}
-    assert models.deployed_model(spark, data_dir).kind == best
+    assert models.deployed(spark, data_dir).model.kind == best
 
     decision = jobs.champion_challenger(spark, data_dir, margin=1.0).first()
     assert decision["deploy"] and decision["champion_auc"] is not None
@@ -48,7 +48,7 @@ def test_a_deployed_model_is_the_one_that_scores(spark, data_dir, small_models):
     assert ids.join(spark.read.parquet(f"{data_dir}/predictions.parquet"), "prediction_id").count() == 0
 
     jobs.champion_challenger(spark, data_dir, challenger_seed=9, margin=-1.0)
-    assert models.deployed_model(spark, data_dir).score(models.model_data(spark, data_dir)).count() == len(first)
+    assert models.deployed(spark, data_dir).score(models.model_data(spark, data_dir)).count() == len(first)
 
 
 def test_new_data_give_a_new_training_run(spark, data_dir, small_models):
@@ -70,10 +70,33 @@ def test_merge_keeps_an_entry_inactive(spark, data_dir):
         registry.merge_model(table, entry.union(entry))
 
 
-def test_feature_store_is_shared_with_scoring(spark, data_dir):
-    jobs.build_feature_store(spark, data_dir)
-    root = jobs.feature_store_root(spark, data_dir)
-    assert models.feature_store(spark, data_dir).count() == read_current(spark, f"{root}/statistics").count()
+def test_scoring_uses_the_statistics_of_the_deployed_models_data(spark, data_dir, small_models):
+    first = jobs.deploy_model(spark, data_dir).collect()
+    assert all(x.deployed and x.old_probability is None and x.old_risk is None for x in first)
+    mean = lambda: models.deployed(spark, data_dir).statistics.filter("feature = 'avg_session_duration_minutes'").first()["mean"]
+    codes = lambda: models.deployed(spark, data_dir).statistics.filter("kind = 'category'").count()
+    old_mean, old_codes = mean(), codes()
+
+    # Everybody plays three times as long and in one genre: scores change only once a new model is in service.
+    players = spark.read.parquet(f"{data_dir}/players.parquet").withColumn("game_genre", F.lit("RPG"))
+    players = players.withColumn("avg_session_duration_minutes", F.col("avg_session_duration_minutes") * 3)
+    players = spark.createDataFrame(players.collect(), players.schema)
+    players.write.mode("overwrite").parquet(f"{data_dir}/players.parquet")
+    assert (mean(), codes()) == (old_mean, old_codes)
+
+    kept = jobs.deploy_model(spark, data_dir, margin=-1.0).collect()
+    assert not any(x.deployed for x in kept) and mean() == old_mean
+    assert all((x.old_probability, x.old_risk) == (x.new_probability, x.new_risk) for x in kept)
+
+    second = {x.player_id: x for x in jobs.deploy_model(spark, data_dir, margin=1.0).collect()}
+    assert mean() > 2 * old_mean and codes() < old_codes
+    assert {x.player_id: x.new_probability for x in kept} == {k: x.old_probability for k, x in second.items()}
+    batch = jobs.batch_score_players(spark, data_dir).collect()
+    assert {x.player_id: (x.churn_probability, x.risk_level) for x in batch} == {k: (x.new_probability, x.new_risk) for k, x in second.items()}
+    active = registry.registry_table(spark, data_dir).filter("is_active").collect()
+    assert [x["model_type"] for x in active] == ["boosted"]
+    runs = spark.read.parquet(f"{dataset_root(spark, data_dir)}/run_history").collect()
+    assert sorted(x["tags"]["deployed"] for x in runs) == ["false", "true", "true"]
 
 
 def test_scores_are_reused_for_five_minutes(spark):
