@@ -1,19 +1,19 @@
 """Sustained alerts: conditions evaluated every whole minute over trailing windows, firing once
 they have held for their hold time, reported as episodes with start and end.
 
-Events are first counted per one-minute bucket (a row at ts belongs to the tick
-ceil(ts), so the trailing window (m - w, m] is the last w buckets). A dense tick spine per
-label, whose size depends on the time span and not on the data volume, carries rolling
-sums; gauges are forward-filled along it. Episodes are islands of consecutive true ticks.
+Events are first counted per minute (a row at ts belongs to the tick ceil(ts), so the trailing
+window (m - w, m] is the last w ticks). These facts add up, so they can come from the whole log or from one
+batch of a stream after the other. A dense spine of ticks per label, whose size depends on the time span and not
+on the data volume, carries rolling sums; gauges are forward-filled along it. Runs are stretches of ticks at which a
+condition holds, and episodes are the runs that are long enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from playerlytics.operators.monitoring import LATENCY_EDGES, bucket_index, detections, histogram_quantile
+from playerlytics.operators.monitoring import detections
 
 MINUTE_US = 60_000_000
 # alert: (severity, hold in ticks)
@@ -25,70 +25,94 @@ RULES = {
     "no_cache_traffic": ("warning", 5),
     "detection_spike": ("warning", 0),
 }
+#: Ticks of the longest trailing window.
+LOOKBACK = 60
+#: Counts of a fact: events, and of requests those with an error, with a latency, and with one above ``SLOW`` seconds.
+COUNTS = ["n", "errors", "timed", "slow"]
+SLOW = 1.0
+FACTS = f"kind string, label string, minute long, {', '.join(f'{n} long' for n in COUNTS)}, latest struct<ts: timestamp, event_id: bigint, value: double>"
+RUNS = "alert string, label string, start long, end long"
 
 
-def _tick(ts):
-    return F.timestamp_micros(F.ceil(F.unix_micros(ts) / MINUTE_US) * MINUTE_US)
+def _minute(rounded, ts: str = "ts") -> Column:
+    return rounded(F.unix_micros(ts) / MINUTE_US).cast("long")
 
 
-def _spine(events: DataFrame, gauges: DataFrame) -> DataFrame:
-    bounds = events.select("ts").unionByName(gauges.select("ts")).agg(
-        F.floor(F.unix_micros(F.min("ts")) / MINUTE_US).alias("_a"), F.floor(F.unix_micros(F.max("ts")) / MINUTE_US).alias("_b")
-    )
-    return bounds.select(F.explode(F.sequence("_a", "_b")).alias("_m")).select(F.timestamp_micros(F.col("_m") * MINUTE_US).alias("tick"))
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """One fact per kind, label and minute from several."""
+    return facts.groupBy("kind", "label", "minute").agg(*[F.sum(n).alias(n) for n in COUNTS], F.max("latest").alias("latest"))
+
+
+def minute_facts(events: DataFrame, gauges: DataFrame) -> DataFrame:
+    """What the conditions need to know of each minute, from scoring events and gauge samples."""
+    at = {"minute": _minute(F.ceil)}
+    flags = {"errors": F.col("error_type").isNotNull(), "timed": F.col("latency_seconds").isNotNull(), "slow": F.col("latency_seconds") > SLOW}
+    level = F.explode(F.array(*[F.struct(F.lit(x).alias("label"), F.col(x).alias("n")) for x in ("high", "critical")])).alias("level")
+    parts = [
+        events.select(F.lit("requests").alias("kind"), F.col("endpoint").alias("label"), "ts", F.lit(1).cast("long").alias("n"), *[F.coalesce(x, F.lit(False)).cast("long").alias(c) for c, x in flags.items()]),
+        events.select(F.lit("cache").alias("kind"), "ts", F.col("cache_hit").isNotNull().cast("long").alias("n")),
+        detections(events).select("ts", level).select(F.lit("detections").alias("kind"), "ts", "level.*"),
+        gauges.filter("value is not null").select(F.col("name").alias("kind"), F.col("instance").alias("label"), "ts", F.struct("ts", "event_id", "value").alias("latest")),
+    ]
+    facts = parts[0]
+    for part in parts[1:]:
+        facts = facts.unionByName(part, allowMissingColumns=True)
+    clock = events.select("ts").union(gauges.select("ts")).select(F.lit("clock").alias("kind"), _minute(F.floor).alias("minute")).distinct()
+    return merge_facts(facts.withColumns(at)).unionByName(clock, allowMissingColumns=True).select("kind", "label", "minute", *COUNTS, "latest")
+
 
+def condition_runs(facts: DataFrame, start: int, last: int) -> DataFrame:
+    """The runs of ticks from ``start`` to ``last`` at which each condition holds: alert, label, start and end."""
+    first = start - LOOKBACK
+    gauge = F.col("kind").isin("model_loaded", "drift_ratio")
+    # Older values of a gauge count until there is a newer one.
+    own = facts.filter(F.col("kind") != "clock").withColumn("minute", F.when(gauge, F.greatest("minute", F.lit(first))).otherwise(F.col("minute")))
+    own = merge_facts(own.filter(F.col("minute").between(first, last)))
+    always = facts.sparkSession.createDataFrame([("cache", None)], "kind string, label string")
+    ticks = own.select("kind", "label").union(always).distinct().withColumn("minute", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))))
+    keys = [ticks["kind"] == own["kind"], ticks["label"].eqNullSafe(own["label"]), ticks["minute"] == own["minute"]]
+    dense = ticks.join(own, keys, "left").select(ticks["*"], *[F.coalesce(n, F.lit(0)).alias(n) for n in COUNTS], "latest")
 
-def _rolling(df: DataFrame, label: str, cols: list[str], ticks: int) -> DataFrame:
-    w = Window.partitionBy(label).orderBy("tick").rowsBetween(-(ticks - 1), 0)  # one partition per label, span-sized
-    return df.withColumns({f"{c}_w": F.sum(c).over(w) for c in cols})
+    by = Window.partitionBy("kind", "label").orderBy("minute")  # as many rows as minutes
+    five = [F.sum(n).over(by.rowsBetween(-4, 0)).alias(n) for n in COUNTS]
+    seen = F.last("latest.value", ignorenulls=True).over(by.rowsBetween(Window.unboundedPreceding, 0))
+    rolled = dense.select("kind", "label", "minute", *five, F.sum("n").over(by.rowsBetween(1 - LOOKBACK, 0)).alias("hour"), seen.alias("value"))
+    # The 95th percentile is above SLOW if fewer than 95 % of the latencies are not.
+    fast = F.col("timed") - F.col("slow")
+    holds = {
+        "high_error_rate": (F.col("kind") == "requests") & (F.col("n") > 0) & (F.col("errors") / F.col("n") > 0.05),
+        "high_latency": (F.col("kind") == "requests") & (F.col("timed") > 0) & (fast < 0.95 * F.col("timed")),
+        "model_unloaded": (F.col("kind") == "model_loaded") & (F.col("value") == 0),
+        "high_drift": (F.col("kind") == "drift_ratio") & (F.col("value") > 0.5),
+        "no_cache_traffic": (F.col("kind") == "cache") & (F.col("n") == 0),
+        "detection_spike": (F.col("kind") == "detections") & (F.col("hour") > 100),
+    }
+    true = rolled.filter(F.col("minute") >= start).select("label", "minute", F.explode(F.array_compact(F.array(*[F.when(c, F.lit(a)) for a, c in holds.items()]))).alias("alert"))
+    return join_runs(true.select("alert", "label", F.col("minute").alias("start"), F.col("minute").alias("end")))
 
 
-def conditions(events: DataFrame, gauges: DataFrame) -> DataFrame:
-    """(alert, label, tick, cond) for every tick and label."""
-    spine = _spine(events, gauges)
-    ev = events.withColumn("tick", _tick(F.col("ts")))
-    nb = len(LATENCY_EDGES) + 1
-    per_ep = ev.groupBy("endpoint", "tick").agg(
-        F.count(F.lit(1)).alias("req"),
-        F.count_if(F.col("error_type").isNotNull()).alias("err"),
-        *[F.count_if(F.col("latency_seconds").isNotNull() & (bucket_index(F.col("latency_seconds"), LATENCY_EDGES) == i)).alias(f"b{i}") for i in range(nb)],
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Runs of one alert and label that follow each other without a gap, as one."""
+    by = Window.partitionBy("alert", "label").orderBy("start")  # as many rows as minutes
+    apart = runs.withColumn("apart", F.coalesce(F.col("start") > F.lag("end").over(by) + 1, F.lit(True)).cast("long"))
+    return apart.withColumn("run", F.sum("apart").over(by)).groupBy("alert", "label", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
+def episodes(runs: DataFrame, last: int) -> DataFrame:
+    """The runs that lasted long enough to fire, open if they reach the ``last`` tick."""
+    rules = F.create_map(*[F.lit(x) for a, (severity, hold) in RULES.items() for x in (a, f"{severity} {hold}")])
+    rule = F.split(rules[F.col("alert")], " ")
+    hold, at = rule[1].cast("long"), lambda minute: F.timestamp_micros(minute * MINUTE_US)
+    return runs.filter(F.col("end") - F.col("start") >= hold).select(
+        "alert", "label", rule[0].alias("severity"), at(F.col("start") + hold).alias("fired_at"),
+        F.when(F.col("end") < last, at(F.col("end") + 1)).alias("resolved_at"),
     )
-    endpoints = events.select("endpoint").distinct()
-    dense = spine.crossJoin(F.broadcast(endpoints)).join(per_ep, ["endpoint", "tick"], "left").fillna(0)
-    r = _rolling(dense, "endpoint", ["req", "err"] + [f"b{i}" for i in range(nb)], 5)
-    n = sum(F.col(f"b{i}_w") for i in range(nb))
-    p95 = histogram_quantile(F.array(*[F.col(f"b{i}_w") for i in range(nb)]), n, 0.95, LATENCY_EDGES)
-    err = r.select(F.lit("high_error_rate").alias("alert"), F.col("endpoint").alias("label"), "tick", F.coalesce((F.col("req_w") > 0) & (F.col("err_w") / F.col("req_w") > 0.05), F.lit(False)).alias("cond"))
-    lat = r.select(F.lit("high_latency").alias("alert"), F.col("endpoint").alias("label"), "tick", F.coalesce(p95 > 1.0, F.lit(False)).alias("cond"))
-    cache = ev.groupBy("tick").agg(F.count_if(F.col("cache_hit").isNotNull()).alias("c"))
-    cache_d = spine.join(cache, "tick", "left").fillna(0).withColumn("_l", F.lit("all"))
-    cr = _rolling(cache_d, "_l", ["c"], 5).select(F.lit("no_cache_traffic").alias("alert"), F.lit(None).cast("string").alias("label"), "tick", (F.col("c_w") == 0).alias("cond"))
-    det = detections(events).withColumn("tick", _tick(F.col("ts"))).groupBy("tick").agg(F.sum("high").alias("high"), F.sum("critical").alias("critical"))
-    det_l = det.select("tick", F.explode(F.array(F.struct(F.lit("high").alias("level"), F.col("high").alias("d")), F.struct(F.lit("critical").alias("level"), F.col("critical").alias("d")))).alias("s")).select("tick", "s.*")
-    levels = det_l.select("level").distinct()
-    det_d = spine.crossJoin(F.broadcast(levels)).join(det_l, ["level", "tick"], "left").fillna(0)
-    dr = _rolling(det_d, "level", ["d"], 60).select(F.lit("detection_spike").alias("alert"), F.col("level").alias("label"), "tick", (F.col("d_w") > 100).alias("cond"))
-    g = gauges.filter(F.col("value").isNotNull()).withColumn("tick", _tick(F.col("ts")))
-    last = g.groupBy("instance", "name", "tick").agg(F.max_by("value", F.struct("ts", "event_id")).alias("v"))
-    keys = gauges.select("instance", "name").distinct()
-    gd = spine.crossJoin(F.broadcast(keys)).join(last, ["instance", "name", "tick"], "left")
-    ff = Window.partitionBy("instance", "name").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    gd = gd.withColumn("latest", F.last("v", ignorenulls=True).over(ff))
-    model = gd.filter(F.col("name") == "model_loaded").select(F.lit("model_unloaded").alias("alert"), F.col("instance").alias("label"), "tick", F.coalesce(F.col("latest") == 0, F.lit(False)).alias("cond"))
-    drift = gd.filter(F.col("name") == "drift_ratio").select(F.lit("high_drift").alias("alert"), F.col("instance").alias("label"), "tick", F.coalesce(F.col("latest") > 0.5, F.lit(False)).alias("cond"))
-    return err.unionByName(lat).unionByName(cr).unionByName(dr).unionByName(model).unionByName(drift)
-
-
-def episodes(conds: DataFrame) -> DataFrame:
-    rules = conds.sparkSession.createDataFrame([(k, s, h) for k, (s, h) in RULES.items()], "alert string, severity string, hold int")
-    last_tick = conds.agg(F.max("tick").alias("_last"))
-    trues = conds.filter("cond").withColumn("_i", F.floor(F.unix_micros("tick") / MINUTE_US))
-    w = Window.partitionBy("alert", "label").orderBy("tick")  # one partition per alert and label
-    islands = trues.withColumn("_grp", F.col("_i") - F.row_number().over(w))
-    runs = islands.groupBy("alert", "label", "_grp").agg(F.min("tick").alias("_start"), F.max("tick").alias("_end"), F.count(F.lit(1)).alias("_len"))
-    fired = runs.join(F.broadcast(rules), "alert").filter(F.col("_len") > F.col("hold")).crossJoin(F.broadcast(last_tick))
-    return fired.select(
-        "alert", "label", "severity",
-        (F.col("_start") + F.make_dt_interval(mins=F.col("hold"))).alias("fired_at"),
-        F.when(F.col("_end") < F.col("_last"), F.col("_end") + F.expr("INTERVAL 1 MINUTE")).alias("resolved_at"),
-    ).orderBy("alert", "label", "fired_at")
+
+
+def sustained_alerts(events: DataFrame, gauges: DataFrame) -> DataFrame:
+    """All alert episodes of a log."""
+    facts = minute_facts(events, gauges)
+    first, last = events.select("ts").union(gauges.select("ts")).agg(F.min(_minute(F.floor)), F.max(_minute(F.floor))).first()
+    if first is None:
+        return episodes(facts.sparkSession.createDataFrame([], RUNS), 0)
+    return episodes(condition_runs(facts, first, last), last).orderBy("alert", "label", "fired_at")

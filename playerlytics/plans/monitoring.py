@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playerlytics.operators import alerts
 from playerlytics.operators import monitoring as mo
 from playerlytics.sources.tables import read_table
 
@@ -29,7 +30,4 @@ def latency_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sustained_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from playerlytics.operators import alerts
-
-    conds = alerts.conditions(read_table(spark, sf_dir, "scoring_requests"), read_table(spark, sf_dir, "gauge_samples"))
-    return alerts.episodes(conds)
+    return alerts.sustained_alerts(read_table(spark, sf_dir, "scoring_requests"), read_table(spark, sf_dir, "gauge_samples"))
