@@ -35,6 +35,13 @@ def player_ltv(scored: DataFrame, mean_ltv: float = 150.0) -> DataFrame:
     ).drop("_raw", "_mean_raw")
 
 
+def expected_gain(ltv: DataFrame, c: Campaign = Campaign()) -> DataFrame:
+    """Adds ``expected_gain``: what contacting a player should bring, by the success rate of their segment, less its cost."""
+    rates = F.create_map(*[F.lit(x) for pair in SEGMENT_SUCCESS.items() for x in pair])
+    success = F.coalesce(rates[F.col("segment")], F.lit(c.success))
+    return ltv.withColumn("expected_gain", F.col("churn_probability") * success * F.col("ltv") - c.contact_cost)
+
+
 def ltv_distribution(ltv: DataFrame) -> DataFrame:
     moments = ltv.agg(F.avg("ltv").alias("mean"), F.min("ltv").alias("min"), F.max("ltv").alias("max"), F.stddev_samp("ltv").alias("std"))
     qs = exact_quantiles(ltv, ["ltv"], [0.25, 0.5, 0.75, 0.9, 0.95], names=["p25", "p50", "p75", "p90", "p95"]).drop("feature", "n")

@@ -115,11 +115,12 @@ def roc_auc(scored: DataFrame, label: str = "is_churned", score: str = "churn_pr
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     cum = running_totals(counts, group, "threshold", ["neg"])  # ascending: negatives at or below
-    pairs = F.col("pos") * (F.col("cum_neg") - F.col("neg")) + 0.5 * F.col("pos") * F.col("neg")
+    pos = F.col("pos").cast("double")  # products of large classes don't fit whole numbers
+    pairs = pos * (F.col("cum_neg") - F.col("neg")) + 0.5 * pos * F.col("neg")
     agg = cum.groupBy(*group).agg(F.sum(pairs).alias("_good"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     return agg.select(
         *group,
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_good") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_good") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),
         "n_pos",
         "n_neg",
     )

@@ -82,6 +82,13 @@ def audit_dataset(raw: DataFrame) -> DataFrame:
     return agg.selectExpr(f"stack({len(names)}, {stack}) AS (check, detail, passed)")
 
 
+def ab_retention(clean: DataFrame) -> DataFrame:
+    """Users and retention rates of each arm, and of all users together as version ``all``."""
+    share = lambda c: F.avg(F.col(c).cast("int"))
+    rates = [F.count("userid").alias("users"), share("retention_1").alias("retention_1_rate"), share("retention_7").alias("retention_7_rate")]
+    return clean.groupBy("version").agg(*rates).unionByName(clean.agg(*rates).withColumn("version", F.lit("all")))
+
+
 def _arm_counts(clean: DataFrame, control: str = "gate_30", treatment: str = "gate_40") -> DataFrame:
     """Per metric: users and successes in each arm, from one scan."""
     aggs = []

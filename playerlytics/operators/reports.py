@@ -237,3 +237,11 @@ FROM model_registry ORDER BY trained_at DESC, model_id DESC LIMIT 10
 """
 
 ACTIVE_MODEL_SQL = "SELECT * FROM model_registry WHERE is_active"
+
+
+def churn_cohorts(latest: DataFrame) -> DataFrame:
+    """Churn by the month (UTC) in which players created their account. ``latest`` has ``created_at`` and ``is_churned``."""
+    days = F.floor(F.unix_micros("created_at") / 86_400_000_000).cast("int")
+    month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
+    found = latest.groupBy(month.alias("cohort")).agg(F.count("*").alias("users"), F.sum("is_churned").alias("churned"))
+    return found.withColumn("churn_pct", F.round(F.lit(100.0) * F.col("churned") / F.col("users"), 2)).orderBy("cohort")

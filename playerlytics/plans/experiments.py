@@ -51,3 +51,7 @@ def ab_gap_by_rounds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quantile_trim(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ex.quantile_trim(clean_experiment(spark, sf_dir))
+
+
+def ab_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return ex.ab_retention(clean_experiment(spark, sf_dir))

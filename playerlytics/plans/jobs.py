@@ -14,6 +14,7 @@ from playerlytics.functions import features as feat
 from playerlytics.functions.rules import INFERENCE_INPUTS
 from playerlytics.functions.risk import playbook_actions, risk_band
 from playerlytics.operators import drift as dr
+from playerlytics.operators import economics as ec
 from playerlytics.operators import evaluation as ev
 from playerlytics.operators import models as md
 from playerlytics.operators import players as pl
@@ -22,9 +23,9 @@ from playerlytics.operators import segments as sg
 from playerlytics.operators.boosting import fit_boosted_models, score_with_each
 from playerlytics.plans import models as pm
 from playerlytics.plans import registry
-from playerlytics.plans.inputs import current_players, raw_players
+from playerlytics.plans.inputs import current_players, latest_scores, raw_players
 from playerlytics.session import dataset_root
-from playerlytics.sources.sinks import append_table, replace_table, write_csv
+from playerlytics.sources.sinks import append_table, read_current, replace_table
 from playerlytics.sources.tables import read_table
 
 
@@ -79,6 +80,25 @@ def segment_players(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     return assigned.select("player_id", "segment", "distance")
 
 
+def assign_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The segment of every player who can be scored, from the saved segment model, with what to do for them."""
+    path = f"{dataset_root(spark, sf_dir)}/segments/model"
+    if read_current(spark, path) is None:
+        segment_players(spark, sf_dir)
+    players = pl.validate_inference(pl.latest_versions(raw_players(spark, sf_dir))).filter("valid")
+    return sg.nearest_segments(pl.player_features(players), read_current(spark, path))
+
+
+def campaign_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The contact list of the retention campaign: every player at or above the best threshold, with
+    what contacting them should gain. Writes the list as a table."""
+    scores = latest_scores(spark, sf_dir)
+    best = ec.best_threshold(ec.threshold_sweep(scores)).select("threshold")
+    listed = ec.player_ltv(scores).join(F.broadcast(best), F.col("churn_probability") >= F.col("threshold"))
+    chosen = ec.expected_gain(listed).select("player_id", "churn_probability", "risk_level", "segment", "ltv", "expected_gain", playbook_actions("risk_level").alias("actions"))
+    return replace_table(chosen, f"{dataset_root(spark, sf_dir)}/campaign_targets")
+
+
 def score_players(spark: SparkSession, sf_dir: str, requests: DataFrame, predicted_at=None, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Scores scoring requests with the deployed model and its statistics. Returns
     (scored rows, quarantined rows with failed rules). Features never use batch statistics,

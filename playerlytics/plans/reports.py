@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playerlytics.functions.rules import raw_row_valid
+from playerlytics.operators import players as pl
 from playerlytics.operators import reports as rp
-from playerlytics.plans.inputs import current_players
+from playerlytics.plans.inputs import current_players, raw_players
 from playerlytics.sources.tables import read_table
 
 
@@ -51,3 +53,8 @@ def model_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def active_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.active_model(read_table(spark, sf_dir, "model_registry"))
+
+
+def churn_cohorts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    latest = pl.latest_versions(raw_players(spark, sf_dir)).filter(raw_row_valid())
+    return rp.churn_cohorts(latest.withColumn("is_churned", pl.churn_label()))
