@@ -74,10 +74,10 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
                 capitals = value[start:i] != low[start:i]
                 options.append((best[start] + join * (start > 0), math.log10(rank + 1) + join * capitals))
         options += [(best[start] + join * (start > 0), math.log10(365 * 100)) for start in dates.get(i, ())]
-        if i - same > 2:
-            options.append((best[same] + join * (same > 0), _char_cost(value[i - 1]) + math.log10(i - same)))
-        if i - walk > 2:
-            options.append((best[walk] + join * (walk > 0), math.log10(4 * len(_WALKS) * 10) + math.log10(i - walk)))
+        for begin, cost in ((same, _char_cost(value[i - 1])), (walk, math.log10(4 * len(_WALKS) * 10))):
+            # A word may end inside the repeat or walk; no word that lies in it whole is worth a segment.
+            for start in range(begin, min(begin + longest, i - 3) + 1):
+                options.append((best[start] + join * (start > 0), cost + math.log10(i - start)))
         best[i] = min(a + b for a, b in options)
     return best[n]
 
