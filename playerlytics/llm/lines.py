@@ -88,7 +88,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     keyed = keyed.withColumn("key", line_key(F.col("line"))).filter(F.length("key") >= min_chars)
     ends = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     low, high = (ends[0] or 0, ends[1] or 0)
-    batch = F.coalesce(F.floor((high - F.col("doc_id")) / ((high - low) // batches + 1)), F.lit(batches - 1)).cast("int")
+    below = F.lit(high).cast("decimal(20,0)") - F.col("doc_id").cast("decimal(20,0)")  # ids may span more than 63 bits
+    batch = F.coalesce(F.floor(below / ((high - low) // batches + 1)), F.lit(batches - 1)).cast("int")
     lines = materialize(
         keyed.select("doc_id", "sig", "pos", F.xxhash64("key").alias("k1"), F.xxhash64(F.lit("line"), "key").alias("k2"), batch.alias("batch")),
         "lines",
@@ -101,16 +102,20 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
         .filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy("doc_id", "sig")
         .agg(F.collect_set("pos").alias("drop"))
-        .select(F.struct("doc_id", "sig").alias("_of"), F.col("drop").alias("_drop"))
+        .select(F.struct("doc_id", "sig").alias("of"), "drop")
     )
-    own = F.struct("doc_id", F.xxhash64(text).alias("sig"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_drop"))
+    own = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given"))
+    text = F.coalesce("given.text", F.lit(""))
+    split, key = F.split(text, "\n"), F.struct("given.doc_id", F.xxhash64(text).alias("sig"))
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("drop"))
     rest = F.array_join(F.transform(left, lambda i: F.get(split, i)), "\n")
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return docs.join(drops, own.eqNullSafe(F.col("_of")), "left").select(
-        *[F.when(F.col("_drop").isNull(), text).otherwise(rest).alias("text") if c == "text" else F.col(c) for c in columns],
+    return own.join(drops, key.eqNullSafe(F.col("of")), "left").select(
+        *[
+            F.when(F.col("drop").isNull(), text).otherwise(rest).alias(c) if c == "text" else F.col("given")[c].alias(c)
+            for c in docs.columns if c not in ("n_lines", "n_dropped")
+        ],
         F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size("drop"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

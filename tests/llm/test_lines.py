@@ -54,3 +54,13 @@ def test_runs_are_merged_by_level(spark, fanout):
         runs.add(spark.createDataFrame([(1, 1, 100 - b), (b, 2, 100 - b), (9, 9, 50)][: 3 if b else 2], "k1 long, k2 long, doc_id long"))
     assert all(len(level) < fanout for level in runs.levels)
     assert {tuple(x) for x in runs.common().collect()} == {(1, 1, 100), (9, 9, 50)}
+
+
+def test_ids_of_any_size_and_columns_of_any_name(spark):
+    line = "This line stands in all of the documents."
+    ids = [-(2**63), -5, 7, 2**63 - 1]
+    rows = [(i, f"{line}\nown {i}", "x", "y", "z") for i in ids]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "drop", "a.b", "given"])
+    found = {x[0]: x for x in drop_common_lines(docs).collect()}
+    assert {i: x.text for i, x in found.items()} == {i: f"own {i}" for i in ids[:3]} | {ids[3]: rows[3][1]}
+    assert all(tuple(x)[2:5] == ("x", "y", "z") for x in found.values())
