@@ -28,9 +28,9 @@ def _same_columns(new: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that fail a quality rule."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("given")
-    judged = judge_documents(docs.select("doc_id", "text", "lang", given), labels)
-    return judged.filter("quality.kept").select("given.*")
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "lang")]).alias("given")
+    judged = judge_documents(docs.select("doc_id", "text", "lang", given), labels).filter("quality.kept")
+    return judged.select("doc_id", "text", "lang", "given.*").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
