@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType
 
 from playerlytics.functions import distributions as dist
 
@@ -18,11 +18,6 @@ def normal_two_sided_udf(z: pd.Series) -> pd.Series:
     return _map(lambda v: float("nan") if pd.isna(v) else dist.normal_two_sided(float(v)), z)
 
 
-@pandas_udf(DoubleType())
-def normal_cdf_udf(z: pd.Series) -> pd.Series:
-    return _map(lambda v: float("nan") if pd.isna(v) else dist.normal_cdf(float(v)), z)
-
-
 @pandas_udf(DoubleType())
 def t_two_sided_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _map(lambda a, b: float("nan") if pd.isna(a) or pd.isna(b) else dist.t_two_sided(float(a), float(b)), t, df)
@@ -38,8 +33,3 @@ def ks_pvalue_udf(d: pd.Series, n1: pd.Series, n2: pd.Series) -> pd.Series:
     return _map(
         lambda a, b, c: float("nan") if pd.isna(a) else dist.ks_two_sided(float(a), int(b), int(c))[0], d, n1, n2
     )
-
-
-@pandas_udf(StringType())
-def ks_method_udf(n1: pd.Series, n2: pd.Series) -> pd.Series:
-    return pd.Series(["exact" if max(int(a), int(b)) <= 10000 else "asymptotic" for a, b in zip(n1, n2)])

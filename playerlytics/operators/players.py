@@ -48,11 +48,6 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     return raw.groupBy("player_id").agg(packed).select("player_id", "_row.*").select(*raw.columns)
 
 
-def with_validation(df: DataFrame) -> DataFrame:
-    """Adds ``valid`` and ``failed_rules`` (sorted rule names) under the raw player rules."""
-    return df.withColumns({"valid": rules.raw_row_valid(), "failed_rules": rules.raw_failed_rules()})
-
-
 def current_players(raw: DataFrame) -> DataFrame:
     """The current valid players: each player's latest version, kept only when every rule holds,
     with the churn label ``is_churned``."""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from playerlytics.functions import features as feat
 from playerlytics.operators import explain as xp
 from playerlytics.operators import models as md
 from playerlytics.plans import models as pm

@@ -27,7 +27,8 @@ def start_activity_ingest(stream: DataFrame, table_path: str, checkpoint: str, a
         spark = batch.sparkSession
         fresh = batch.withColumn("day", F.to_date("ts")).dropDuplicates(["event_id"])
         if batch_id:
-            seen = spark.read.schema(_IDS).parquet(ids_path).filter(F.col("batch_id") < batch_id)
+            days = [x.day for x in fresh.select("day").distinct().collect()]
+            seen = spark.read.schema(_IDS).parquet(ids_path).filter((F.col("batch_id") < batch_id) & F.col("day").isin(days))
             fresh = fresh.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti")
         fresh = fresh.persist()
         fresh.select("event_id", "day").write.mode("overwrite").partitionBy("day").parquet(f"{ids_path}/batch_id={batch_id}")
