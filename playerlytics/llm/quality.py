@@ -73,6 +73,10 @@ def signals(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([text_signals(t) for t in texts], columns=COUNTS + RULES)
 
 
+#: Otherwise Spark measures every text once for a filter on the signals and again for the signals themselves.
+signals = signals.asNondeterministic()
+
+
 def binomial_tail(k: np.ndarray, n: int, p: float) -> np.ndarray:
     """P(X <= k) for X ~ Binomial(n, p), exactly summed, for each k."""
     top = int(np.max(k, initial=0))
