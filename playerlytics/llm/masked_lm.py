@@ -30,7 +30,7 @@ SHAPES = {
 _PARTS = 16
 _SIZE = sum(int(np.prod(s)) for s in SHAPES.values())
 #: Words predicted at once when scoring, and those between two steps of training.
-SCORED, TRAINED = 4096, 512
+SCORED, TRAINED = 4096, 1024
 
 
 def split_words(text: str | None) -> list[str]:
@@ -69,6 +69,31 @@ def word_numbers(texts, common: dict[str, int]) -> tuple[np.ndarray, np.ndarray,
     return ids, starts, hashes
 
 
+def number_documents(docs: DataFrame, common: dict[str, int]) -> DataFrame:
+    """One row per row, with a number of its own as ``row``: ``doc_id``, the ``numbers`` of its words
+    (16 bits each) and the ``hashes`` of those that are not common (64 bits each)."""
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in small_parts(batches):
+            ids, starts, hashes = word_numbers(part["text"], shared.value)
+            own = [slice(a, b - REACH) for a, b in zip(starts, [*starts[1:], len(ids)])]
+            part = part.drop(columns="text").astype({"doc_id": "Int64"})
+            yield part.assign(
+                numbers=[ids[k].astype("<i2").tobytes() for k in own],
+                hashes=[hashes[k][ids[k] >= COMMON].tobytes() for k in own],
+            )
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    return materialize(rows.mapInPandas(number, "row long, doc_id long, numbers binary, hashes binary"), "word-numbers")
+
+
+def spaced(numbers) -> np.ndarray:
+    """The numbers of all words of some documents, with gaps as in ``word_numbers``."""
+    gap = np.full(REACH, WORDS, "<i2").tobytes()
+    return np.frombuffer(gap + b"".join(own + gap for own in numbers), "<i2")
+
+
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     """Views of the parameters named in ``SHAPES`` in one array."""
     out, at = {}, 0
@@ -90,84 +115,104 @@ def first_parameters(counts: np.ndarray, seed: int = 5) -> np.ndarray:
     return flat
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+_AROUND = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
 
 
-_AROUND = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
+def _choose(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the ``chosen`` row in each column of ``scores``, which turns into all rows' probabilities."""
+    scores -= scores.max(0)
+    picked = scores[chosen, np.arange(len(chosen))]
+    np.exp(scores, out=scores)
+    total = scores.sum(0)
+    scores /= total
+    return picked - np.log(total), scores
 
 
 def predict(p: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Log-probability of the word at each place ``at``, given only the words around it.
 
     It is that of the word's group plus that of the word within its group, so the probabilities
-    of all words add up to one. The other results are what ``gradient`` needs.
+    of all words add up to one. The other results are what ``gradient`` needs. Arrays have one
+    column for each place, so that NumPy works along the long side.
     """
-    near = ids[at[:, None] + _AROUND]
-    hidden = np.tanh(np.einsum("nkw,kw->nw", p["vectors"][near], p["places"]))
+    near = ids[at + _AROUND[:, None]]
+    vectors = np.take(p["vectors"], near, 0)
+    hidden = np.tanh((vectors * p["places"][:, None]).sum(0).T, order="C")
     group, member = np.divmod(ids[at], MEMBERS)
-    by_group = _log_softmax(hidden @ p["to_group"] + p["group_bias"])
-    mixed = hidden + p["group_vectors"][group]
-    by_member = _log_softmax(mixed @ p["to_member"] + p["member_bias"][group])
-    k = np.arange(len(at))
-    return by_group[k, group] + by_member[k, member], near, hidden, group, member, by_group, mixed, by_member
-
-
-def _rows_added(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(index, c, size) for c in rows.T], 1)
+    by_group, groups = _choose(p["to_group"].T @ hidden + p["group_bias"][:, None], group)
+    mixed = hidden + p["group_vectors"].T[:, group]
+    by_member, members = _choose(p["to_member"].T @ mixed + p["member_bias"][group].T, member)
+    return by_group + by_member, near, vectors, hidden, group, member, groups, mixed, members
 
 
-def gradient(p: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Slope of the summed log-probability in all parameters."""
-    _, near, hidden, group, member, by_group, mixed, by_member = predict(p, ids, at)
+def gradient(p: dict[str, np.ndarray], ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slope of the summed log-probability: words around the places, the slopes of their vectors, and those of all other parameters."""
+    _, near, vectors, hidden, group, member, up_group, mixed, up_member = predict(p, ids, at)
     k = np.arange(len(at))
-    up_group, up_member = -np.exp(by_group), -np.exp(by_member)
-    up_group[k, group] += 1
-    up_member[k, member] += 1
-    flat = np.empty(_SIZE, np.float32)
-    g = unpack(flat)
-    g["to_group"][:], g["group_bias"][:] = hidden.T @ up_group, up_group.sum(0)
-    g["to_member"][:], g["member_bias"][:] = mixed.T @ up_member, _rows_added(group, up_member, GROUPS)
-    up_mixed = up_member @ p["to_member"].T
-    g["group_vectors"][:] = _rows_added(group, up_mixed, GROUPS)
-    up = ((up_mixed + up_group @ p["to_group"].T) * (1 - hidden**2))[:, None, :]
-    g["places"][:] = (up * p["vectors"][near]).sum(0)
-    g["vectors"][:] = _rows_added(near.ravel(), (up * p["places"]).reshape(-1, WIDTH), WORDS + 1)
-    g["vectors"][WORDS] = 0
-    return flat
-
-
-def train(docs: DataFrame, common: dict[str, int], flat: np.ndarray, masked: float, rate: float, seed: int) -> np.ndarray:
+    for up, chosen in ((up_group, group), (up_member, member)):
+        np.negative(up, out=up)
+        up[chosen, k] += 1
+    in_group = np.zeros((len(at), GROUPS), up_group.dtype)
+    in_group[k, group] = 1
+    up_mixed = p["to_member"] @ up_member
+    up = np.ascontiguousarray(((up_mixed + p["to_group"] @ up_group) * (1 - hidden**2)).T)
+    others = {
+        "places": np.ones(len(at), up.dtype) @ (vectors * up),
+        "to_group": hidden @ up_group.T,
+        "group_bias": up_group.sum(1),
+        "group_vectors": (up_mixed @ in_group).T,
+        "to_member": mixed @ up_member.T,
+        "member_bias": (up_member @ in_group).T,
+    }
+    # The slopes of one word's vector stand together once sorted by word.
+    near = near.ravel().astype(np.int16)
+    order = np.argsort(near, kind="stable")
+    near = near[order]
+    first = np.flatnonzero(np.append(True, near[1:] != near[:-1]))
+    slopes = np.add.reduceat(np.take((up * p["places"][:, None]).reshape(-1, WIDTH), order, 0), first, 0)
+    words = near[first]
+    slopes[words == WORDS] = 0
+    return words, slopes, np.concatenate([others[name].ravel() for name in SHAPES if name != "vectors"])
+
+
+def climb(values: np.ndarray, squares: np.ndarray, where, slope: np.ndarray, rate: float) -> None:
+    """Moves ``values[where]`` up their slope, by less the steeper it was so far; the rest has no slope and stays."""
+    seen = squares[where] + slope**2
+    squares[where] = seen
+    values[where] += rate * slope / np.sqrt(seen)
+
+
+def train(numbered: DataFrame, flat: np.ndarray, masked: float, rate: float, seed: int) -> np.ndarray:
     """One round over all documents: every task trains a copy of the network, and the copies are averaged.
 
     A share ``masked`` of all words is to be predicted; copies count by their words. The network
     never sees the word that it predicts, so all words can be.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((common, flat))
+    shared = numbered.sparkSession.sparkContext.broadcast(flat)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common, start = shared.value
-        flat, slopes, seen = start.copy(), np.full(_SIZE, 1e-6, np.float32), 0
+        flat, slopes, seen = shared.value.copy(), np.full(_SIZE, 1e-6, np.float32), 0
+        vectors, squares = unpack(flat)["vectors"], unpack(slopes)["vectors"]
         for part in small_parts(batches):
-            ids, _, _ = word_numbers(part["text"], common)
+            ids = spaced(part["numbers"])
             at = np.flatnonzero(ids < WORDS)
             r = np.random.default_rng([seed, len(at)])
             at = r.permutation(at[r.random(len(at)) < masked])
             for low in range(0, len(at), TRAINED):
-                slope = gradient(unpack(flat), ids, at[low : low + TRAINED]) / len(at[low : low + TRAINED])
-                slopes += slope**2
-                flat += rate * slope / np.sqrt(slopes)
+                now = at[low : low + TRAINED]
+                words, by_word, others = gradient(unpack(flat), ids, now)
+                climb(vectors, squares, words, by_word / len(now), rate)
+                climb(flat, slopes, slice(vectors.size, None), others / len(now), rate)
             seen += len(at)
         padded = np.zeros(-(-(_SIZE + 1) // _PARTS) * _PARTS, np.float32)
         padded[:_SIZE], padded[_SIZE] = flat * np.float32(seen), seen
         yield in_parts(padded, _PARTS)
 
-    total = add_arrays(docs.select("text").mapInPandas(fit, "part int, numbers binary"), _PARTS, "<f4")
+    total = add_arrays(numbered.select("numbers").mapInPandas(fit, "part int, numbers binary"), _PARTS, "<f4")
     return (total[:_SIZE] / total[_SIZE]).astype(np.float32) if len(total) and total[_SIZE] else flat
 
 
-def score_documents(docs: DataFrame, rounds: int = 2, masked: float = 1.0, rate: float = 0.1) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 2, masked: float = 1.0, rate: float = 0.15) -> DataFrame:
     """Trains the network on the texts of ``docs`` and scores each of them.
 
     Returns one row per row: ``doc_id``, ``n_words``, ``log_prob``, the sum over all words of the
@@ -188,35 +233,34 @@ def score_documents(docs: DataFrame, rounds: int = 2, masked: float = 1.0, rate:
     for x, number in zip(top, word_numbers([x["word"] for x in top], {})[0][REACH :: REACH + 1]):
         n[number] -= x["n"]
     n[: len(top)] = [x["n"] for x in top]
-    flat = first_parameters(n)
+    flat, numbered = first_parameters(n), number_documents(docs, common)
     for k in range(rounds):
-        flat = train(docs, common, flat, masked, rate, k)
-    shared = docs.sparkSession.sparkContext.broadcast((common, flat, np.log(n + 1)))
+        flat = train(numbered, flat, masked, rate, k)
+    shared = docs.sparkSession.sparkContext.broadcast((flat, np.log(n + 1)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """One row for each text, and one with ``n_words`` -1 for each word in it that is not common."""
-        common, flat, log_totals = shared.value
+        flat, log_totals = shared.value
         p = unpack(flat)
         for part in small_parts(batches):
-            ids, starts, hashes = word_numbers(part["text"], common)
+            ids, sizes = spaced(part["numbers"]), part["numbers"].str.len().to_numpy(np.int64) // 2
+            starts = REACH + np.cumsum(sizes + REACH) - (sizes + REACH)
             log_prob, at = np.zeros(len(ids)), np.flatnonzero(ids < WORDS)
             for low in range(0, len(at), SCORED):
                 log_prob[at[low : low + SCORED]] = predict(p, ids, at[low : low + SCORED])[0]
             rare = np.flatnonzero((ids >= COMMON) & (ids < WORDS))
             log_prob[rare] -= log_totals[ids[rare]]
-            sizes = np.diff(np.append(starts, len(ids))) - REACH
             row, none = part["row"].to_numpy(), np.zeros(len(rare))
             columns = {
                 "row": np.append(row, row[np.searchsorted(starts, rare, "right") - 1]),
-                "key": np.append(row, hashes[rare]),
+                "key": np.append(row, np.frombuffer(b"".join(part["hashes"]), np.int64)),
                 "doc_id": pd.concat([part["doc_id"].astype("Int64"), pd.Series(pd.NA, range(len(rare)), "Int64")]).array,
                 "n_words": np.append(sizes, none.astype(np.int64) - 1),
                 "log_prob": np.append(np.add.reduceat(log_prob, starts), none),
             }
             yield pd.DataFrame(columns)
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    parts = rows.mapInPandas(score, "row long, key long, doc_id long, n_words long, log_prob double")
+    parts = numbered.mapInPandas(score, "row long, key long, doc_id long, n_words long, log_prob double")
     often = counts.groupBy(key.alias("key")).agg(F.log(F.sum("n")).alias("log_n")).filter("log_n > 0")
     weighed = parts.join(often, (parts["key"] == often["key"]) & (parts["n_words"] < 0), "left")
     scored = weighed.groupBy("row").agg(

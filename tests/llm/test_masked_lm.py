@@ -27,7 +27,10 @@ def test_probabilities_of_all_words_add_up_to_one():
 def test_gradient_matches_differences():
     flat, ids = setup(1)
     at = np.arange(3, 12)
-    slope = lm.gradient(lm.unpack(flat), ids, at)
+    words, by_word, others = lm.gradient(lm.unpack(flat), ids, at)
+    slope = np.zeros(lm._SIZE)
+    lm.unpack(slope)["vectors"][words] = by_word
+    slope[-len(others) :] = others
     value = lambda x: lm.predict(lm.unpack(x), ids, at)[0].sum()
     near = lm.unpack(np.arange(lm._SIZE))["vectors"][ids[3:12]].ravel()
     others = np.arange((lm.WORDS + 1) * lm.WIDTH, lm._SIZE)
@@ -69,8 +72,9 @@ def test_default_settings_predict_texts_not_trained_on(spark):
     own = {k: v.default for k, v in inspect.signature(lm.score_documents).parameters.items()}
     common = {f"w{k}": k for k in range(60)}
     flat = lm.first_parameters(np.where(np.arange(lm.WORDS) < 60, 400, 0))
+    numbered = lm.number_documents(frame(spark, texts[:200]), common)
     for k in range(own["rounds"]):
-        flat = lm.train(frame(spark, texts[:200]), common, flat, own["masked"], own["rate"], k)
+        flat = lm.train(numbered, flat, own["masked"], own["rate"], k)
     ids = lm.word_numbers(texts[200:], common)[0]
     assert lm.predict(lm.unpack(flat), ids, np.flatnonzero(ids < lm.WORDS))[0].mean() > -np.log(60) + 1.8
 
