@@ -74,3 +74,15 @@ def test_running_totals_with_groups_and_missing_values(spark, partitions, descen
     got = sorted((r["g"], r["n"], r["cum_n"]) for r in out.collect())
     total = lambda n: sum(range(n, 101)) if descending else sum(range(1, n + 1))
     assert got == [(g, n, total(n)) for g in "ab" for n in range(1, 101)]
+
+
+def test_ranges_are_numbered_by_binary_search(spark):
+    """Numbers rise with the values, NULL is in the first range, and the search takes a few steps instead of one for each range."""
+    values = [(k * 37 % 1000, k) for k in range(1000)] + [(None, 0)]
+    df = spark.createDataFrame(values, "v long, k long").withColumn("o", F.struct("v", "k"))
+    for order in ("v", "o"):
+        number = ordered.range_number(df, order, 40)
+        found = df.select("v", number.alias("n")).orderBy("v").collect()
+        assert found[0].n == 0 and [x.n for x in found] == sorted(x.n for x in found) and {x.n for x in found} == set(range(40))
+        plan = df.select(number.alias("n"))._jdf.queryExecution().optimizedPlan().toString()
+        assert "aggregate([32,16,8,4,2,1]" in plan and "filter(" not in plan
