@@ -45,6 +45,44 @@ def test_models_leave_out_their_fold_and_learn_from_a_bounded_sample(spark):
     assert 200 < len(some.label) < 400 and (some.label == again.label).all()
 
 
+def test_scores_are_those_of_walking_each_tree():
+    """Also for missing values, trees of one leaf and trees of more than 64 leaves, and when features move."""
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 256, (3000, 4)).astype(np.uint8)
+    label = (rng.random(3000) < codes[:, 0] / 255).astype(float)
+    sample = b.Sample(codes, label, np.full(3000, -1), [np.arange(255) + 0.5] * 4)
+    x = codes[:300].astype(float)
+    x[7, 0] = np.nan
+    for depth, most in ((0, 1), (6, 64), (10, 1024)):
+        model = b.BoostedTrees(b.fit_trees(sample, maxIter=5, maxDepth=depth, stepSize=0.3, **FULL))
+        assert 1 <= model.nodes.groupby("tree").size().max() <= 2 * most - 1
+        expected = np.zeros(len(x))
+        for feature, threshold, left, right, value in model.trees("feature", "threshold", "left", "right", "value"):
+            for k, row in enumerate(x):
+                node = 0
+                while left[node] != node:
+                    node = left[node] if row[feature[node]] <= threshold[node] else right[node]
+                expected[k] += value[node]
+        assert model.log_odds(x) == pytest.approx(expected, abs=1e-12)
+        moved = {0: np.array([[3.0, 200.0]]), 2: x[:, [1, 3]]}
+        for k, odds in enumerate(model.moved_log_odds(x, moved).T):
+            own = x.copy()
+            own[:, 0], own[:, 2] = moved[0][0, k], moved[2][:, k]
+            assert odds == pytest.approx(model.log_odds(own), abs=1e-12)
+
+
+def test_a_search_holds_only_some_models_at_once(spark):
+    rows = [(k, k % 2, float(k % 7)) for k in range(200)]
+    train = md.assemble(spark.createDataFrame(rows, "player_id long, is_churned int, x double"), ["x"])
+    nodes = b.fit_stored_models(train, [dict(maxIter=n, maxDepth=2, stepSize=0.5, **FULL) for n in (9, 1, 2, 3)])
+    sizes = [len(x.nodes) for x in b.fit_boosted_models(train, [dict(maxIter=n, maxDepth=2, stepSize=0.5, **FULL) for n in (9, 1, 2, 3)])]
+    groups = list(b.read_models(nodes, at_once=sizes[1] + sizes[2]))
+    assert [list(x) for x in groups] == [[0], [1, 2], [3]]
+    assert [len(m.nodes) for x in groups for m in x.values()] == sizes
+    scores = b.score_with_stored(nodes, train, "is_churned").groupBy("model").count().collect()
+    assert sorted(scores) == [(k, 200) for k in range(4)]
+
+
 @pytest.mark.parametrize("kind, accuracy", [("logistic", 0.8), ("boosted", 0.85), ("boosted_light", 0.85), ("voting", 0), ("stacking", 0)])
 def test_quality_on_test_players(spark, sf_mid, kind, accuracy):
     scored = models.test_scores(spark, sf_mid, kind)
