@@ -8,6 +8,7 @@ from playerlytics.operators import boosting as b
 from playerlytics.operators import evaluation as ev
 from playerlytics.operators import models as md
 from playerlytics.plans import explain, jobs, models
+from playerlytics.plans.inputs import current_players
 
 FULL = dict(subsamplingRate=1.0, featureShare=1.0)
 
@@ -83,6 +84,18 @@ def test_a_search_holds_only_some_models_at_once(spark):
     assert sorted(scores) == [(k, 200) for k in range(4)]
 
 
+def test_sweeps_score_every_player_at_every_value(spark, sf_small):
+    """The sweep derives features by itself; here the service derives them from players with the moved attribute."""
+    found = {(x.feature, x.value): x for x in explain.feature_sweep(spark, sf_small).collect()}
+    assert len(found) == 281
+    players, service = current_players(spark, sf_small), models.service(spark, sf_small)
+    p = F.col("churn_probability")
+    for feature, (low, high, _) in explain.SWEEP_GRIDS.items():
+        for value in (low, high):
+            own = service.score(players.withColumn(feature, F.lit(value))).agg(F.avg(p), F.min(p), F.max(p)).first()
+            assert found[feature, value][2:] == pytest.approx(own, abs=1e-12)
+
+
 @pytest.mark.parametrize("kind, accuracy", [("logistic", 0.8), ("boosted", 0.85), ("boosted_light", 0.85), ("voting", 0), ("stacking", 0)])
 def test_quality_on_test_players(spark, sf_mid, kind, accuracy):
     scored = models.test_scores(spark, sf_mid, kind)
