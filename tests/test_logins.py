@@ -134,3 +134,12 @@ def test_forecast_does_not_look_ahead(spark, sf_mid, tmp_path):
     log.filter(ac.day_index() < 83).orderBy(F.rand(1)).write.parquet(f"{tmp_path}/activity_log.parquet")
     blind = {x.player_id: x.idle_probability for x in activity.forecast_idle(spark, str(tmp_path)).collect()}
     assert blind == {x.player_id: x.idle_probability for x in found.collect()}
+
+
+def test_larger_logs_take_more_tasks(spark, monkeypatch):
+    log = spark.createDataFrame(make_log(5), LOG)
+    want = sorted(map(str, ac.player_days(log).collect()))
+    monkeypatch.setattr(ac, "RECORDS_PER_TASK", 10)
+    days = ac.player_days(log)
+    assert days.rdd.getNumPartitions() == 53
+    assert sorted(map(str, days.collect())) == want
