@@ -86,3 +86,28 @@ def test_ranges_are_numbered_by_binary_search(spark):
         assert found[0].n == 0 and [x.n for x in found] == sorted(x.n for x in found) and {x.n for x in found} == set(range(40))
         plan = df.select(number.alias("n"))._jdf.queryExecution().optimizedPlan().toString()
         assert "aggregate([32,16,8,4,2,1]" in plan and "filter(" not in plan
+
+
+def test_values_are_computed_once(spark):
+    """Running totals read the counts several times, but not what was counted."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch.assign(y=batch["x"] % 2)
+
+    rows = spark.range(100).selectExpr("cast(id as double) as x").mapInPandas(count, "x double, y double")
+    assert ordered.exact_quantiles(rows, ["x"], [0.5], names=["half"]).first()["half"] == 49.5
+    assert computed.value == 100
+    assert evaluation.roc_auc(rows, "y", "x").first()["auc"] == 0.51
+    assert computed.value == 200
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 5, 8, 200])
+def test_ranges_of_hashes_are_even_and_in_order(spark, ranges):
+    rows = spark.range(20_000).select(F.xxhash64("id").alias("h")).withColumn("k", ordered.hash_range(F.col("h"), ranges))
+    found = rows.groupBy("k").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.count("*").alias("n")).orderBy("k").collect()
+    assert ranges <= len(found) < 2 * ranges + 1
+    assert all(a["high"] < b["low"] for a, b in zip(found, found[1:]))
+    assert max(x["n"] for x in found) < 2 * 20_000 / len(found)
