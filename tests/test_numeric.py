@@ -87,3 +87,13 @@ def test_tree_shap_equals_brute_force_shapley():
         assert base + phi[r].sum() == pytest.approx(expected_odds(model, x[r], set(range(p))), abs=1e-12)
         assert model.log_odds(x)[r] == pytest.approx(expected_odds(model, x[r], set(range(p))), abs=1e-12)
     assert np.all(phi[:, 2] == 0.0)
+
+
+def test_leaves_with_few_conditions_are_looked_up_together(monkeypatch):
+    model, x = toy_model(), np.random.default_rng(1).normal(0.5, 0.7, (200, 4))
+    together, base = xp.tabulate_leaves(model)
+    assert len(together) == 2  # one for each tree, not one for each of the six leaves
+    monkeypatch.setattr(xp, "CONDITIONS", 0)
+    apart, same_base = xp.tabulate_leaves(model)
+    assert len(apart) == 6 and same_base == pytest.approx(base, abs=1e-12)
+    assert xp.tree_shap(together, x) == pytest.approx(xp.tree_shap(apart, x), abs=1e-12)
