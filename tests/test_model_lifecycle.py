@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playerlytics.operators import boosting
 from playerlytics.operators import models as md
 from playerlytics.plans import jobs, models, registry
 from playerlytics.session import dataset_root
@@ -117,3 +118,13 @@ def test_segment_parts_are_saved_together(spark, data_dir):
     saved = read_current(spark, f"{dataset_root(spark, data_dir)}/segments/model").first()
     assert len(saved["scaler"]) == 7 and {len(c["center"]) for c in saved["clusters"]} == {7}
     assert {c["segment"] for c in saved["clusters"]} == {r["segment"] for r in players.select("segment").distinct().collect()}
+
+
+@pytest.mark.parametrize("kind, together", [("voting", [2]), ("stacking", [12])])
+def test_trees_of_a_combined_model_are_fitted_side_by_side(spark, data_dir, small_models, monkeypatch, kind, together):
+    fitted, fit = [], boosting.fit_stored_models
+    monkeypatch.setattr(boosting, "fit_stored_models", lambda train, settings, *rest: fitted.append(len(settings)) or fit(train, settings, *rest))
+    model = models.trained(spark, data_dir, kind)
+    for name in ("boosted", "boosted_light"):  # saved as models of their own too
+        assert models.trained(spark, data_dir, name).parts[name].nodes.equals(model.parts[name].nodes)
+    assert fitted == together
