@@ -134,6 +134,8 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
     first = F.min(F.struct("doc_id", "sig", "unit")).alias("first")
     groups = units.groupBy("digest").agg(F.count("*").alias("n"), first).filter("n > 1").select("digest", "first")
     repeats = units.join(groups, "digest").filter(F.struct("doc_id", "sig", "unit") != F.col("first"))
+    # Each step is written by itself, so that the disks hold the shuffle files of one at a time.
+    repeats = materialize(repeats.select("doc_id", "sig", "unit"), "repeated-units")
 
     # Equal windows share their least gram whatever its length; long ones seldom repeat by chance.
     gram = passage_words // 2 + 1
@@ -167,6 +169,7 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
 
     windows = keyed.mapInPandas(list_windows, "doc_id long, sig long, word int, digest long")
     firsts = windows.groupBy("digest").agg(F.min(F.struct("doc_id", "sig", "word")).alias("first")).select("first.*")
+    firsts = materialize(firsts, "first-windows")
     # For each document its repeated units, and the windows that it has first.
     known = repeats.select("doc_id", "sig", "unit", F.lit(None).cast("int").alias("word")).union(
         firsts.select("doc_id", "sig", F.lit(None).cast("int"), "word")

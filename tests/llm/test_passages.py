@@ -83,3 +83,10 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     out = passages.drop_repeated_passages(frame(spark, [passage] * 4, [2, None, 1, 1])).collect()
     assert sorted((x.doc_id or 0, x.text) for x in out) == [(0, passage), (1, ""), (1, ""), (2, "")]
     assert passages.drop_repeated_passages(frame(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_the_result_reads_written_steps(spark):
+    """Otherwise the shuffle files of all steps lie on the disks together."""
+    docs = spark.createDataFrame([(1, "one text"), (2, "another text")], "doc_id long, text string")
+    plan = passages.drop_repeated_passages(docs)._jdf.queryExecution().toString()
+    assert "MapInPandas" not in plan and plan.count("first-windows") and plan.count("repeated-units")
