@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,22 +144,40 @@ def pack_lengths(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return sorted(((p, c) for p, c in (packed + best_fit(left)).items() if p and c), reverse=True)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, slice_rows: int = 50_000) -> DataFrame:
+def number_pieces(pieces: DataFrame, capacity: int, slice_rows: int) -> DataFrame:
+    """Writes ``pieces`` with ``_place``: a ``slice`` of the table, and the piece's ``number`` among those of its length there.
+
+    Each task numbers its own pieces as they come, in slices of at least ``slice_rows``, so no piece is moved for it.
+    """
+
+    @F.pandas_udf("slice long, number long")
+    def number(lengths: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own, seen = TaskContext.get().partitionId() << 32, np.zeros(capacity + 1, np.int64)
+        for length in lengths:
+            if seen.sum() >= slice_rows:
+                own, seen = own + 1, np.zeros(capacity + 1, np.int64)
+            yield pd.DataFrame({"slice": own, "number": length.groupby(length).cumcount() + seen[length]})
+            seen += np.bincount(length, minlength=capacity + 1)
+
+    return materialize(pieces.withColumn("_place", number.asNondeterministic()("length")), "numbered-pieces")
+
+
+def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, slice_rows: int = 500_000) -> DataFrame:
     """Adds ``sequence_id`` and ``offset``, the place of each piece, to ``pieces``.
 
-    ``pieces`` is a written table with a ``length`` from 1 to ``capacity``; all its columns are
-    kept. Only the number of pieces of each length reaches the driver. Pieces of one length are
-    numbered in slices of about ``slice_rows``, and the numbers are dealt out to the places for
-    that length.
+    ``pieces`` has a ``length`` from 1 to ``capacity``; all its columns are kept. Only the number of
+    pieces of each length reaches the driver. Pieces of one length are numbered (see ``number_pieces``), and
+    the numbers are dealt out to the places for that length. What is moved is counts, never the pieces.
     """
-    found = {x["length"]: x["count"] for x in pieces.groupBy("length").count().collect()}
+    numbered = number_pieces(pieces, capacity, slice_rows)
+    sizes = numbered.groupBy("length", "_place.slice").count()
     counts = np.zeros(capacity + 1, np.int64)
-    for n, count in found.items():
+    for n, count in sizes.groupBy("length").agg(F.sum("count")).collect():
         counts[n] = count
     # One entry for each length in each pattern: the first number placed there, and where.
     first, entries = np.cumsum(counts) - counts, []
     taken, sequences = first.copy(), 0
-    for pattern, copies in pack_lengths(counts) if found else []:
+    for pattern, copies in pack_lengths(counts) if counts.any() else []:
         offset = 0
         for n, times in sorted(Counter(pattern).items(), reverse=True):
             entries.append((taken[n], times, sequences, offset))
@@ -174,15 +193,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, slice_rows: int =
         copy, nth = np.divmod(at - begins[k], times[k])
         return pd.DataFrame({"sequence_id": sequence[k] + copy, "offset": offset[k] + nth * length.to_numpy()})
 
-    slices = F.create_map(*[F.lit(int(x)) for n, c in found.items() for x in (n, c // slice_rows + 1)]) if found else F.create_map(F.lit(0), F.lit(1))
-    sliced = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.element_at(slices, F.col("length").cast("int"))))
-    before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy("length", "_slice").count().select(
-        "length", "_slice", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
-    )
-    within = F.row_number().over(Window.partitionBy("length", "_slice").orderBy("doc_id", "piece")) - 1
-    numbered = sliced.withColumn("_number", within).join(offsets, ["length", "_slice"])
-    return numbered.withColumn("_at", place("length", F.col("_number") + F.col("_before"))).select(
+    before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col("length").alias("_length"), F.col("slice").alias("_slice"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    # At most a row for each length and slice.
+    found = numbered.join(F.broadcast(offsets), (F.col("length") == F.col("_length")) & (F.col("_place.slice") == F.col("_slice")))
+    return found.withColumn("_at", place("length", F.col("_place.number") + F.col("_before"))).select(
         *pieces.columns, "_at.sequence_id", "_at.offset"
     )
 
@@ -195,4 +210,4 @@ def packed_corpus(spark, sf_dir: str) -> DataFrame:
     """Where each piece of each document stands in the packed corpus, with a checksum of its ids."""
     pieces = cut_documents(read_documents(spark, sf_dir), default_tokenizer())
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return place_pieces(materialize(digests, "pieces"))
+    return place_pieces(digests)

@@ -1,4 +1,5 @@
 import os
+import re
 import zlib
 from collections import defaultdict
 
@@ -86,3 +87,13 @@ def test_empty_table_and_repeated_rows(spark):
     rows = packing.place_pieces(materialize(packing.cut_documents(frame(spark, ["a"] * 3, [1, 1, None]), path), "pieces")).collect()
     assert sorted(x.offset for x in rows) == [0, 2, 4] and len({x.sequence_id for x in rows}) == 1
     assert zlib.crc32(rows[0].ids) == zlib.crc32(np.array([64, 2], "<u4").tobytes())
+
+
+def test_pieces_are_not_moved_to_be_placed(spark, capsys):
+    pieces = packing.cut_documents(frame(spark, ["a b c", "d e", "f"] * 20).repartition(5), packing.default_tokenizer())
+    placed = packing.place_pieces(pieces, slice_rows=3)
+    placed.explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved and not any("ids" in columns for columns in moved)
+    places = sorted((x.sequence_id, x.offset, x.length) for x in placed.collect())
+    assert len(places) == 60 and all(b[1] == a[1] + a[2] or (b[1] == 0 and b[0] > a[0]) for a, b in zip(places, places[1:]))
