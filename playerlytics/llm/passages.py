@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -26,25 +27,30 @@ _BREAK = re.compile(r"\n\s*|\s+(?=[A-ZÀ-ÖØ-Þ])|(?<=[.!?。！？])\s*(?=\S)"
 UNIT_WORDS = 8
 PASSAGE_WORDS = 30
 _WORD = re.compile(r"\S+")
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
+_MIX, _JOIN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def text_units(text: str | None, unit_words: int = UNIT_WORDS) -> tuple[list[tuple[int, int, int]], list[int]]:
-    """(start, end, number of words) of each unit of ``text``, and the digest of each.
-
-    A digest covers the words of its unit, in lower case and without regard to white space,
-    and those of the next units until there are ``unit_words``. So short units only match as
-    part of a longer passage.
-    """
+def split_units(text: str | None) -> tuple[list[tuple[int, int, int]], list[str]]:
+    """(start, end, number of words) of each unit of ``text``, and all its words in lower case."""
     text = text or ""
-    units, words, firsts, at = [], [], [], 0
+    units, words, at = [], [], 0
     for start, end in [*(m.span() for m in _BREAK.finditer(text)), (len(text), len(text))]:
         if own := text[at:start].lower().split():
             units.append((at, start, len(own)))
-            firsts.append(len(words))
             words += own
         at = end
-    firsts.append(len(words))
+    return units, words
+
+
+def text_units(text: str | None, unit_words: int = UNIT_WORDS) -> tuple[list[tuple[int, int, int]], list[int]]:
+    """The units of ``text`` as in ``split_units``, and the digest of each.
+
+    A digest covers the words of its unit, in lower case and without regard to white space,
+    and those of the next units until there are ``unit_words``. So short units only match as
+    part of a longer passage.
+    """
+    units, words = split_units(text)
+    firsts = [0, *accumulate(n for _, _, n in units)]
     ends = [firsts[min(bisect_left(firsts, first + unit_words), len(units))] for first in firsts[:-1]]
     covered = (" ".join(words[a:b]).encode("utf-8", "surrogatepass") for a, b in zip(firsts, ends))
     digests = [xxhash.xxh3_64_intdigest(c) - (1 << 63) for c in covered]
@@ -52,11 +58,16 @@ def text_units(text: str | None, unit_words: int = UNIT_WORDS) -> tuple[list[tup
 
 
 def run_digests(words: np.ndarray, size: int) -> np.ndarray:
-    """A digest of the ``size`` words from each place on, given the hashes of all words."""
+    """A digest of the ``size`` words from each place on, given the hashes of all words.
+
+    Runs of 1, 2, 4 ... words are put together from two halves, and ``size`` from these.
+    """
     n = max(0, len(words) - size + 1)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out = (out ^ (out >> np.uint64(29))) * _MIX + words[k : k + n]
+    out, done, runs, width = np.zeros(n, np.uint64), 0, words, 1
+    while width <= size:
+        if size & width:
+            out, done = (out ^ (out >> np.uint64(31))) * _JOIN + runs[done : done + n], done + width
+        runs, width = (runs[:-width] ^ (runs[:-width] >> np.uint64(29))) * _MIX + runs[width:], 2 * width
     return (out ^ (out >> np.uint64(32))) * _MIX
 
 
@@ -149,10 +160,9 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
     common = NumberFilter(grams.groupBy("gram").count().filter("count > 1").select("gram"))
 
     def candidates(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """First word and digest of each window that may occur elsewhere."""
+        """First word of each window that may occur elsewhere, and the hashes of all words."""
         words, _, least = word_windows(text, passage_words, gram)
-        at = np.flatnonzero(common.may_hold(least.view(np.int64)))
-        return at, run_digests(words, passage_words)[at].view(np.int64) if len(at) else np.empty(0, np.int64)
+        return np.flatnonzero(common.may_hold(least.view(np.int64))), words
 
     def list_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in small_parts(batches):
@@ -163,7 +173,7 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
                     "doc_id": np.repeat(part["doc_id"].to_numpy(), sizes),
                     "sig": np.repeat(part["sig"].to_numpy(), sizes),
                     "word": np.concatenate([at for at, _ in found]).astype("int32"),
-                    "digest": np.concatenate([d for _, d in found]),
+                    "digest": np.concatenate([run_digests(words, passage_words)[at] if len(at) else words[:0] for at, words in found]).view(np.int64),
                 }
             )
 
@@ -182,7 +192,7 @@ def drop_repeated_passages(docs: DataFrame, unit_words: int = UNIT_WORDS, passag
     def cut(texts: pd.Series, repeated: pd.Series, firsts: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own, first in zip(texts, repeated, firsts):
-            spans = [] if own is None or not len(own) else repeated_spans(text_units(text, unit_words)[0], set(own), passage_words)
+            spans = [] if own is None or not len(own) else repeated_spans(split_units(text)[0], set(own), passage_words)
             later = np.setdiff1d(candidates(text)[0], [] if first is None else first).astype(int)
             if len(later):
                 words = [m.span() for m in _WORD.finditer(text)]

@@ -90,3 +90,18 @@ def test_the_result_reads_written_steps(spark):
     docs = spark.createDataFrame([(1, "one text"), (2, "another text")], "doc_id long, text string")
     plan = passages.drop_repeated_passages(docs)._jdf.queryExecution().toString()
     assert "MapInPandas" not in plan and plan.count("first-windows") and plan.count("repeated-units")
+
+
+def test_digests_of_runs_tell_order_and_words_apart():
+    r = np.random.default_rng(3)
+    words = r.choice(r.integers(0, 1 << 63, 3), 400).astype(np.uint64)
+    for size in (1, 2, 3, 7, 30, 400, 401):
+        runs = [tuple(words[k : k + size]) for k in range(len(words) - size + 1)]
+        digests = passages.run_digests(words, size).tolist()
+        assert len(digests) == len(runs) and len(set(zip(runs, digests))) == len(set(runs)) == len(set(digests))
+
+
+def test_units_are_found_without_their_digests():
+    for text in [*ODD_TEXTS, "One unit. Another one\nand a third"]:
+        assert passages.split_units(text)[0] == passages.text_units(text)[0]
+        assert passages.split_units(text)[1] == (text or "").lower().split()
